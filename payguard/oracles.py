@@ -1,0 +1,9 @@
+"""DuckDB reference SQL for queries whose result plain SQL can state.
+
+Each statement runs over views named as the raw tables and is used by the
+tests to check the Spark jobs on small inputs.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
