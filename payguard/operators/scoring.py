@@ -150,23 +150,67 @@ class TreeModel:
 def collect_model(loaded: DataFrame) -> TreeModel:
     """Read a loaded model's node rows to the driver, refusing oversize or empty models.
 
-    The node table does not grow with the scored data; the size check keeps it
-    that way before anything is compiled into a plan.
+    The node table does not grow with the scored data; reading at most one row
+    past the limit keeps that checked before anything is compiled into a plan.
     """
-    n = loaded.count()
-    if n == 0:
+    rows = loaded.limit(MAX_MODEL_NODES + 1).collect()
+    if not rows:
         raise ModelError("model version has no well-formed nodes")
-    if n > MAX_MODEL_NODES:
-        raise ModelError(f"model has {n} nodes, above the limit of {MAX_MODEL_NODES}")
-    rows = loaded.collect()
+    if len(rows) > MAX_MODEL_NODES:
+        raise ModelError(f"model has more than {MAX_MODEL_NODES} nodes")
+    return _model_from_rows(rows, float(rows[0]["base_margin"]), float(rows[0]["flag_threshold"]))
+
+
+def _model_from_rows(rows, base_margin: float, flag_threshold: float) -> TreeModel:
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
         cats = tuple(r["categories"]) if r["categories"] is not None else None
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["feature"], r["threshold"], cats, r["yes_node"], r["no_node"], r["missing_node"], r["leaf_value"]
         )
-    first = rows[0]
-    return TreeModel(first["model_version"], float(first["base_margin"]), float(first["flag_threshold"]), trees)
+    return TreeModel(rows[0]["model_version"], base_margin, flag_threshold, trees)
+
+
+def check_trees(trees: dict) -> list[str]:
+    """Structural defects of collected trees (the rules of ``structure_problems``)."""
+    problems = []
+    for t, nodes in trees.items():
+        if 0 not in nodes:
+            problems.append(f"tree {t}: no root")
+        for nid, n in nodes.items():
+            if n.feature is None:
+                if n.leaf is None:
+                    problems.append(f"tree {t} node {nid}: leaf without value")
+                continue
+            if n.feature not in FEATURES:
+                problems.append(f"tree {t} node {nid}: unknown feature {n.feature}")
+            if any(c is None or c not in nodes for c in (n.yes, n.no, n.missing)):
+                problems.append(f"tree {t} node {nid}: missing child")
+            elif n.missing not in (n.yes, n.no):
+                problems.append(f"tree {t} node {nid}: missing branch is neither child")
+            if n.threshold is None and n.categories is None:
+                problems.append(f"tree {t} node {nid}: split without threshold or categories")
+    return problems
+
+
+def read_model(nodes: DataFrame, versions: DataFrame, model_version: str | None = None) -> TreeModel:
+    """Load one version for scoring: one bounded read of its nodes and settings.
+
+    The same structural rules as ``load_model`` are checked on the collected
+    rows; a malformed or empty model raises ``ModelError``.
+    """
+    version = resolve_version(versions, model_version)
+    rows = nodes.where(F.col("model_version") == version).limit(MAX_MODEL_NODES + 1).collect()
+    if not rows:
+        raise ModelError(f"model version {version!r} has no nodes")
+    if len(rows) > MAX_MODEL_NODES:
+        raise ModelError(f"model version {version!r} has more than {MAX_MODEL_NODES} nodes")
+    s = model_settings(versions, version).first()
+    model = _model_from_rows(rows, float(s["base_margin"]), float(s["flag_threshold"]))
+    problems = check_trees(model.trees)
+    if problems:
+        raise ModelError(f"model version {version!r} is malformed: " + "; ".join(problems[:5]))
+    return model
 
 
 def _tree_expr(tree: dict, node_id: int, features: dict[str, Column], depth: int = 0) -> Column:

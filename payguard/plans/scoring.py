@@ -40,7 +40,7 @@ SCORED_COLUMNS = [
 def _model(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> sc.TreeModel:
     nodes = table(spark, tables_dir, "model_nodes")
     versions = table(spark, tables_dir, "model_versions")
-    return sc.collect_model(sc.load_model(nodes, versions, model_version))
+    return sc.read_model(nodes, versions, model_version)
 
 
 def load_model(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> DataFrame:
@@ -108,8 +108,13 @@ def run_batch_scoring(
     sinks survive the loss of executors that computed it. Every sink is
     overwritten, so a rerun replaces rather than appends.
     """
-    paths = {k: f"{out_dir}/{k}" for k in ("scored", "quarantine", "alert_queue", "captures")}
-    scored, quarantine = score_pipeline(ingest_transactions(events), changes, model)
+    names = ("transactions", "scored", "quarantine", "alert_queue", "captures")
+    paths = {k: f"{out_dir}/{k}" for k in names}
+    # The clean transactions table is written once; activity, enrichment and
+    # scoring all read it instead of re-deduplicating the raw stream.
+    write_table(ingest_transactions(events), paths["transactions"])
+    tx = spark.read.parquet(paths["transactions"])
+    scored, quarantine = score_pipeline(tx, changes, model)
     write_table(scored, paths["scored"])
     write_table(quarantine, paths["quarantine"])
     stored = spark.read.parquet(paths["scored"])
