@@ -309,30 +309,38 @@ def _depth(tree: dict, nid: int, d: int) -> int:
 def margin_walker(arrays: dict):
     """A self-contained function mapping a float32 feature matrix (NaN for
     missing) to ensemble margins; it refers to nothing outside numpy, so it
-    ships to executors by value."""
-    feat, thr, cats = arrays["feat"], arrays["thr"], arrays["cats"]
-    is_cat, yes, no, miss, leaf = arrays["is_cat"], arrays["yes"], arrays["no"], arrays["miss"], arrays["leaf"]
-    roots, depth, base = arrays["roots"], arrays["depth"], arrays["base"]
-    n_codes = cats.shape[1]
+    ships to executors by value.
+
+    All trees advance together one level per step. Leaves point to
+    themselves, so rows that reached a leaf simply stay there.
+    """
+    feat = np.where(arrays["feat"] >= 0, arrays["feat"], 0).astype(np.int32)
+    thr = arrays["thr"]
+    is_cat = arrays["is_cat"]
+    any_cat = bool(is_cat.any())
+    n_codes = arrays["cats"].shape[1]
+    cats_flat = arrays["cats"].reshape(-1)
+    yes, no, miss = (arrays[k].astype(np.int32) for k in ("yes", "no", "miss"))
+    leaf = arrays["leaf"]
+    roots = arrays["roots"].astype(np.int32)
+    depth, base = arrays["depth"], arrays["base"]
 
     def walk(x):
         n = x.shape[0]
         idx = np.broadcast_to(roots, (n, roots.size)).copy()
-        rows = np.arange(n)[:, None]
+        rows = np.arange(n, dtype=np.int32)[:, None]
         for _ in range(depth):
-            f = feat[idx]
-            split = f >= 0
-            v = x[rows, np.where(split, f, 0)]
-            missing = np.isnan(v)
+            v = x[rows, feat[idx]]
             with np.errstate(invalid="ignore"):
-                numeric_yes = v < thr[idx]
-                code = np.where(missing, -1, v)
-                whole = (code == np.floor(code)) & (code >= 0) & (code < n_codes)
-                code_i = np.where(whole, code, 0).astype(np.int64)
-            cat_yes = whole & cats[idx, code_i]
-            go_yes = np.where(is_cat[idx], cat_yes, numeric_yes)
-            nxt = np.where(missing, miss[idx], np.where(go_yes, yes[idx], no[idx]))
-            idx = np.where(split, nxt, idx)
+                go_yes = v < thr[idx]
+                if any_cat:
+                    c = is_cat[idx]
+                    whole = c & (v >= 0) & (v < n_codes) & (v == np.floor(v))
+                    code = np.where(whole, v, 0).astype(np.int64)
+                    hit = cats_flat[idx.astype(np.int64) * n_codes + code] & whole
+                    go_yes = np.where(c, hit, go_yes)
+            nxt = np.where(go_yes, yes[idx], no[idx])
+            idx = np.where(np.isnan(v), miss[idx], nxt)
         return base + leaf[idx].sum(axis=1)
 
     return walk
@@ -369,6 +377,11 @@ def score(features: DataFrame, model: TreeModel, keep: list[str], prefix: str =
             res["margin"] = walk(x) if len(pdf) else np.zeros(0)
             yield res
 
+    # Tree walks are compute-bound: spread a small, few-partition input over
+    # the cluster's cores; a large input already has enough partitions.
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
     scored = src.mapInPandas(run, out_schema)
     return scored.withColumn("fraud_probability", probability_expr(F.col("margin")))
 

@@ -317,6 +317,67 @@ select coalesce(message_id, 'unknown') as message_id, receive_count,
 from k
 """
 
+def _enum_code(column: str, mapping: dict[str, int]) -> str:
+    key = f"upper({_strip(column)})"
+    return "cast(case " + " ".join(f"when {key} = '{k}' then {v}" for k, v in mapping.items()) + " end as float)"
+
+
+ENCODE_FEATURES = f"""
+select capture_id,
+  cast(age as float) as age,
+  cast(case when gender is null then null when lower({_strip('gender')}) = 'male' then 1
+            when lower({_strip('gender')}) = 'female' then 2 else 0 end as float) as gender_code,
+  case when regexp_matches({_strip('location')}, '{GROUPED_INTEGER_PATTERN}')
+       then cast(replace({_strip('location')}, '_', '') as float) end as location,
+  {_enum_code('subscription_type', {"FREE": 0, "STANDARD": 1, "PREMIUM": 2})} as subscription_type_code,
+  cast(tenure_months as float) as tenure_months,
+  {_enum_code('income_bracket', {"LOW": 0, "MED": 1, "HIGH": 2})} as income_bracket_code,
+  cast(event_created_at_ts as float) as event_created_at_ts,
+  cast(case when isnan(transaction_value) then null else transaction_value end as float) as transaction_value,
+  {_enum_code('channel_type', {"ONLINE": 0, "IN-STORE": 1})} as channel_code
+from score_captures
+"""
+
+ACTIVE_VERSION = "(select model_version from model_versions where status = 'active' order by deployed_at desc, model_version desc limit 1)"
+
+# Walks every tree of the active version node by node with a recursive CTE.
+SCORE_TRANSACTIONS = f"""
+with recursive
+f as ({ENCODE_FEATURES}),
+n as (select distinct * from model_nodes where model_version = {ACTIVE_VERSION}),
+walk(capture_id, tree_id, node_id) as (
+  select f.capture_id, n.tree_id, n.node_id from f cross join n where n.node_id = 0
+  union all
+  select w.capture_id, w.tree_id,
+    case when v.x is null then v.missing_node
+         when v.threshold is not null then case when v.x < v.threshold then v.yes_node else v.no_node end
+         when v.x = floor(v.x) and list_contains(v.categories, cast(v.x as integer)) then v.yes_node
+         else v.no_node end
+  from walk w join (
+    select f.capture_id, n.tree_id, n.node_id, n.threshold, n.categories, n.yes_node, n.no_node, n.missing_node,
+      case n.feature when 'age' then f.age when 'gender_code' then f.gender_code when 'location' then f.location
+        when 'subscription_type_code' then f.subscription_type_code when 'tenure_months' then f.tenure_months
+        when 'income_bracket_code' then f.income_bracket_code when 'event_created_at_ts' then f.event_created_at_ts
+        when 'transaction_value' then f.transaction_value when 'channel_code' then f.channel_code end as x
+    from n join f on true where n.feature is not null
+  ) v on v.capture_id = w.capture_id and v.tree_id = w.tree_id and v.node_id = w.node_id
+),
+leaves as (select w.capture_id, sum(n.leaf_value) as s from walk w join n on n.tree_id = w.tree_id and n.node_id = w.node_id
+           where n.feature is null group by 1),
+b as (select coalesce((select base_margin from model_versions where model_version = {ACTIVE_VERSION}), 0) as base)
+select f.capture_id, {ACTIVE_VERSION} as model_version, b.base + coalesce(l.s, 0) as margin,
+  1 / (1 + exp(-(b.base + coalesce(l.s, 0)))) as fraud_probability
+from f cross join b left join leaves l on l.capture_id = f.capture_id
+"""
+
+FLAG_SCORES = f"""
+select capture_id, fraud_probability,
+  fraud_probability >= coalesce((select flag_threshold from model_versions where model_version = {ACTIVE_VERSION}), 0.5) as fraud_flag,
+  model_version
+from ({SCORE_TRANSACTIONS})
+"""
+
+
 ORACLES: dict[str, str] = {
     "ingest_transactions": INGEST_TRANSACTIONS,
     "ingest_profile_changes": INGEST_PROFILE_CHANGES,
@@ -350,6 +411,9 @@ ORACLES: dict[str, str] = {
     "latency_alarm": LATENCY_ALARM,
     "route_dead_letters": ROUTE_DEAD_LETTERS,
     "triage_alert_messages": TRIAGE_ALERT_MESSAGES,
+    "encode_features": ENCODE_FEATURES,
+    "score_transactions": SCORE_TRANSACTIONS,
+    "flag_scores": FLAG_SCORES,
 }
 
 # Keep the pattern constants referenced together for readers of the SQL.

@@ -6,6 +6,8 @@ and a stream read of the same folder give the same columns and types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -154,8 +156,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one raw table folder with its declared schema."""
+    """Streaming read of one raw table with its declared schema.
+
+    A table stored as a single file is streamed from its folder with a file
+    name filter, since the file source watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
