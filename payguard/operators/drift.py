@@ -15,34 +15,43 @@ KS_FEATURES = ["age", "tenure_months", "transaction_value", "fraud_probability"]
 SHARE_FLOOR = 1e-6
 
 
-def _bins(df: DataFrame, edges: DataFrame) -> DataFrame:
-    """(feature, bin) per row and PSI feature; bin null-safe text key."""
+def _bins(df: DataFrame, edges: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """(group..., feature, bin) per row and PSI feature; bin is a null-safe text key."""
+    group = group or []
     items = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("num"), F.lit(None).cast("string").alias("txt")) for f in PSI_NUMERIC]
     items += [F.struct(F.lit(f).alias("feature"), F.lit(None).cast("double").alias("num"), F.col(f).alias("txt")) for f in PSI_CATEGORICAL]
-    lf = df.select(F.explode(F.array(*items)).alias("_f")).select("_f.*")
+    lf = df.select(*group, F.explode(F.array(*items)).alias("_f")).select(*group, "_f.*")
     lf = lf.join(F.broadcast(edges), "feature", "left")
     numeric_bin = F.concat(F.lit("#"), F.size(F.filter(F.col("edges"), lambda e: e < F.col("num"))).cast("string"))
     key = (
         F.when(F.col("feature").isin(PSI_NUMERIC), F.when(F.col("num").isNull(), F.lit(None)).otherwise(numeric_bin))
         .otherwise(F.concat(F.lit("="), F.col("txt")))
     )
-    return lf.select("feature", F.coalesce(key, F.lit("null")).alias("bin"))
+    return lf.select(*group, "feature", F.coalesce(key, F.lit("null")).alias("bin"))
 
 
-def psi_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """Population stability index per feature, with ok, investigate or alarm."""
+def psi_drift(baseline: DataFrame, current: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Population stability index per feature (and current group), with ok, investigate or alarm.
+
+    With ``group``, each group of current rows (a day, say) is compared with
+    the whole baseline.
+    """
+    group = group or []
     stats = baseline_statistics(baseline)
     edges = stats.where(F.col("feature").isin(PSI_NUMERIC)).select(
         "feature", F.array_distinct(F.col("deciles")).alias("edges")
     )
     nb = baseline.agg(F.count("*").alias("_nb"))
-    nc = current.agg(F.count("*").alias("_nc"))
     b = _bins(baseline, edges).groupBy("feature", "bin").agg(F.count("*").alias("_b"))
-    c = _bins(current, edges).groupBy("feature", "bin").agg(F.count("*").alias("_c"))
-    j = b.join(c, ["feature", "bin"], "full_outer").crossJoin(F.broadcast(nb)).crossJoin(F.broadcast(nc))
+    c = _bins(current, edges, group).groupBy(*group, "feature", "bin").agg(F.count("*").alias("_c"))
+    nc = current.groupBy(*group).agg(F.count("*").alias("_nc"))
+    if group:
+        b = b.crossJoin(F.broadcast(nc.select(*group)))
+    j = b.join(c, [*group, "feature", "bin"], "full_outer").crossJoin(F.broadcast(nb))
+    j = j.join(F.broadcast(nc), group) if group else j.crossJoin(F.broadcast(nc))
     bs = F.greatest(F.coalesce(F.col("_b"), F.lit(0)) / F.col("_nb"), F.lit(SHARE_FLOOR))
     cs = F.greatest(F.coalesce(F.col("_c"), F.lit(0)) / F.col("_nc"), F.lit(SHARE_FLOOR))
-    psi = j.groupBy("feature").agg(F.sum((cs - bs) * F.log(cs / bs)).alias("psi"))
+    psi = j.groupBy(*group, "feature").agg(F.sum((cs - bs) * F.log(cs / bs)).alias("psi"))
     status = F.when(F.col("psi") > 0.2, "alarm").when(F.col("psi") >= 0.1, "investigate").otherwise("ok")
     return psi.withColumn("status", status)
 
