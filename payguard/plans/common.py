@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.config import DEFAULT_BASELINE_DAYS, DAY_US
+from payguard.config import DEFAULT_BASELINE_DAYS, DAY_US, work_dir
 from payguard.sources.ingest import ingest_transactions
-from payguard.sources.tables import read_table
+from payguard.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,8 +17,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered transactions, one row per transaction_id (first arrival)."""
-    return ingest_transactions(read_table(spark, tables_dir, "payment_events"))
+    """Delivered transactions, one row per transaction_id (first arrival).
+
+    The ingest step is written once to a fresh folder under the work folder
+    and read back, so jobs that use the clean table several times scan it
+    instead of deduplicating the raw stream in every branch, and a lost
+    executor does not force the deduplication to rerun.
+    """
+    out = f"{work_dir(spark, 'clean_transactions', table_path(tables_dir, 'payment_events'))}/{uuid.uuid4().hex}"
+    ingest_transactions(read_table(spark, tables_dir, "payment_events")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def captures(spark: SparkSession, tables_dir: str) -> DataFrame:
