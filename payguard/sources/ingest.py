@@ -23,15 +23,6 @@ TRANSACTION_COLUMNS = [
 ]
 
 
-def arrival_key(df: DataFrame) -> list:
-    """Sort key of arrival: ingested_at, then the shard position as a number.
-
-    Sequence numbers are decimal strings; comparing (length, text) orders
-    them numerically without a lossy cast.
-    """
-    return [F.col("ingested_at"), F.length("sequence_number"), F.col("sequence_number")]
-
-
 def ingest_transactions(events: DataFrame) -> DataFrame:
     """One row per transaction_id: the earliest-arriving copy, values unchanged.
 
@@ -64,30 +55,6 @@ def ingest_transactions(events: DataFrame) -> DataFrame:
     )
 
 
-def ingest_transactions_with_position(events: DataFrame) -> DataFrame:
-    """As ingest_transactions, also keeping the kept copy's sequence_number."""
-    first = F.min(
-        F.struct(
-            F.col("ingested_at").alias("ingested_at"),
-            F.length("sequence_number").alias("seq_len"),
-            F.col("sequence_number").alias("sequence_number"),
-            F.col("customer_id"),
-            F.col("event_created_at_ts"),
-            F.col("transaction_value"),
-            F.col("channel_type"),
-        )
-    ).alias("k")
-    return events.groupBy("transaction_id").agg(first).select(
-        "transaction_id",
-        "k.customer_id",
-        "k.event_created_at_ts",
-        "k.transaction_value",
-        "k.channel_type",
-        "k.ingested_at",
-        "k.sequence_number",
-    )
-
-
 def parse_int_field(c) -> tuple:
     """(value, failed) of an integer text field of the changelog.
 
