@@ -24,13 +24,19 @@ def with_id(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), *columns)
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """df computed once and kept in the shared checkpoint folder, so that no lost executor undoes it."""
-    context = df.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder of spark.checkpoint.dir, which all executors share; on a single machine a new one if that isn't set."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """df computed once and kept in the checkpoint folder, so that no lost executor undoes it."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
