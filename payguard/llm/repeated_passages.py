@@ -157,7 +157,7 @@ def sorted_runs(parts: int):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
         for batch in batches:
-            strings, hashes, rows, starts, counts = suffixes(list(batch["text"]), [b"".join(x) for x in batch["shared"]])
+            strings, hashes, rows, starts, counts = suffixes(list(batch["text"]), list(batch["shared"]))
             if not len(rows):
                 continue
             docs = batch["doc_id"].to_numpy()[rows]
@@ -260,8 +260,8 @@ def repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "hashes": anchors(list(batch["text"]))})
 
-    shared = settled(shared_hashes(texts.mapInPandas(each, "doc_id long, hashes binary"), parts).groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
-    runs = texts.join(broadcast_if_small(shared.select("doc_id")), "doc_id", "left_semi").join(shared, "doc_id").mapInPandas(
+    shared = shared_hashes(texts.mapInPandas(each, "doc_id long, hashes binary"))
+    runs = texts.join(shared, "doc_id").mapInPandas(
         sorted_runs(parts), "part int, known boolean, shared binary, rest binary, docs binary, starts binary, counts binary")
     found = settled(runs.groupBy("part").applyInPandas(merged_runs, "doc_id long, spans binary").groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     shorter = (

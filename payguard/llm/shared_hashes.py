@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from payguard.llm.word_runs import mixed
+
 
 def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     order = np.argsort(docs, kind="stable")
@@ -21,6 +23,15 @@ def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs[starts], "shared": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
 
 
+def _packed(key: str, keys: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
+    """A row for each value of keys, with its docs and hashes."""
+    order = np.lexsort((docs, keys))
+    docs, hashes, keys = docs[order], hashes[order], keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+    ends = np.append(starts[1:], len(keys))
+    return pd.DataFrame({key: keys[starts].astype(np.int32), "docs": [docs[a:b].tobytes() for a, b in zip(starts, ends)], "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
+
+
 def _repeated(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """docs and hashes by hash, and whether a hash has more than one document."""
     order = np.lexsort((docs, hashes))
@@ -33,11 +44,11 @@ def _repeated(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 def shared_hashes(rows: DataFrame, parts: int | None = None) -> DataFrame:
     """doc_id and shared, for rows (doc_id long, hashes binary of 64-bit numbers): the hashes that another doc_id has too.
 
-    A document may get several rows, with different hashes each, or none. A hash that repeats within a
+    Each document with such hashes gets one row. A hash that repeats within a
     task's batch is settled there and sent on once, so a hash in a third of all documents costs no more
-    than one entry a batch. `parts` is by default four times the session's shuffle partitions.
+    than one entry a batch. `parts` is by default the session's number of shuffle partitions.
     """
-    parts = parts or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
@@ -51,12 +62,7 @@ def shared_hashes(rows: DataFrame, parts: int | None = None) -> DataFrame:
             if known.any():
                 yield pd.DataFrame({"part": [(turn * 7919 + int(hashes[0] % np.uint64(parts))) % parts], "known": True, "docs": [docs[known].tobytes()], "hashes": [hashes[known].tobytes()]})
             docs, hashes = docs[asks], hashes[asks]
-            part = (hashes >> np.uint64(20)) % np.uint64(parts)
-            order = np.lexsort((docs, part))
-            docs, hashes, part = docs[order], hashes[order], part[order]
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            ends = np.append(starts[1:], len(part))
-            yield pd.DataFrame({"part": part[starts].astype(np.int32), "known": False, "docs": [docs[a:b].tobytes() for a, b in zip(starts, ends)], "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
+            yield _packed("part", (hashes >> np.uint64(20)) % np.uint64(parts), docs, hashes).assign(known=False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         out = [(np.frombuffer(row.docs, np.int64), np.frombuffer(row.hashes, np.uint64)) for row in group.itertuples() if row.known]
@@ -64,7 +70,12 @@ def shared_hashes(rows: DataFrame, parts: int | None = None) -> DataFrame:
         if len(asked):
             docs, hashes, known = _repeated(np.frombuffer(b"".join(asked["docs"]), np.int64), np.frombuffer(b"".join(asked["hashes"]), np.uint64))
             out.append((docs[known], hashes[known]))
-        return _by_document(np.concatenate([d for d, _ in out]), np.concatenate([h for _, h in out]))
+        docs, hashes = map(np.concatenate, zip(*out))
+        return _packed("block", mixed(docs.astype(np.uint64)) % np.uint64(parts), docs, hashes)
+
+    def gather(group: pd.DataFrame) -> pd.DataFrame:
+        return _by_document(np.frombuffer(b"".join(group["docs"]), np.int64), np.frombuffer(b"".join(group["hashes"]), np.uint64))
 
     packed = rows.mapInPandas(pack, "part int, known boolean, docs binary, hashes binary")
-    return packed.groupBy("part").applyInPandas(compare, "doc_id long, shared binary")
+    answers = packed.groupBy("part").applyInPandas(compare, "block int, docs binary, hashes binary")
+    return answers.groupBy("block").applyInPandas(gather, "doc_id long, shared binary")
