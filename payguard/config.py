@@ -58,24 +58,23 @@ DEFAULT_FLAG_THRESHOLD = 0.5
 DEFAULT_ALERT_THRESHOLD = 0.7
 DEFAULT_BASELINE_DAYS = 14
 
-# Model tables above this many nodes are refused: scoring compiles every node
-# into the plan, so the model must stay small next to the data.
-MAX_MODEL_NODES = 200_000
-
 
 def work_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder where a job writes its tables and stream checkpoints.
 
-    The root is ``payguard.work.dir`` when set, else the cluster's
-    ``spark.checkpoint.dir``, else the SQL warehouse folder. A job reading a
+    The root is ``spark.payguard.work.dir`` when set, else the cluster's
+    ``spark.checkpoint.dir``. Only on a single machine may both be missing;
+    the SQL warehouse folder serves then. A job reading a
     given source gets a stable sub-folder, so reruns overwrite their own
     output and a stream resumes from its own checkpoint.
     """
     conf = spark.conf
-    root = conf.get("payguard.work.dir", None) or conf.get("spark.checkpoint.dir", None)
+    root = conf.get("spark.payguard.work.dir", None) or conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.payguard.work.dir or spark.checkpoint.dir to a folder that all executors share.")
         root = conf.get("spark.sql.warehouse.dir")
     root = root.rstrip("/")
     if source is None:

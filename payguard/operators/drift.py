@@ -49,8 +49,8 @@ def psi_drift(baseline: DataFrame, current: DataFrame, group: list[str] | None =
         b = b.crossJoin(F.broadcast(nc.select(*group)))
     j = b.join(c, [*group, "feature", "bin"], "full_outer").crossJoin(F.broadcast(nb))
     j = j.join(F.broadcast(nc), group) if group else j.crossJoin(F.broadcast(nc))
-    bs = F.greatest(F.coalesce(F.col("_b"), F.lit(0)) / F.col("_nb"), F.lit(SHARE_FLOOR))
-    cs = F.greatest(F.coalesce(F.col("_c"), F.lit(0)) / F.col("_nc"), F.lit(SHARE_FLOOR))
+    bs = F.greatest(F.try_divide(F.coalesce(F.col("_b"), F.lit(0)), F.col("_nb")), F.lit(SHARE_FLOOR))
+    cs = F.greatest(F.try_divide(F.coalesce(F.col("_c"), F.lit(0)), F.col("_nc")), F.lit(SHARE_FLOOR))
     psi = j.groupBy(*group, "feature").agg(F.sum((cs - bs) * F.log(cs / bs)).alias("psi"))
     status = F.when(F.col("psi") > 0.2, "alarm").when(F.col("psi") >= 0.1, "investigate").otherwise("ok")
     return psi.withColumn("status", status)
@@ -71,7 +71,7 @@ def ks_drift(baseline: DataFrame, current: DataFrame, threshold: float = 0.1) ->
     )
     gaps = cum.join(F.broadcast(n), "feature").select(
         "feature",
-        F.abs((F.col("_b_below") + F.col("_b")) / F.col("n_baseline") - (F.col("_c_below") + F.col("_c")) / F.col("n_current")).alias("gap"),
+        F.abs(F.try_divide(F.col("_b_below") + F.col("_b"), F.col("n_baseline")) - F.try_divide(F.col("_c_below") + F.col("_c"), F.col("n_current"))).alias("gap"),
         "n_baseline",
         "n_current",
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payguard.config import FEATURES
-from payguard.operators.scoring import ModelError, TreeModel
+from payguard.operators.scoring import TreeModel
 
 
 def leaf_paths(model: TreeModel, covers: dict) -> tuple[list, np.ndarray]:
@@ -106,11 +106,9 @@ def shap_function(paths: list, n_features: int):
     return run
 
 
-def node_covers(nodes: DataFrame, model_version: str, limit: int) -> dict:
-    """tree_id -> {node_id: cover} of one version, read once (bounded by the model size)."""
-    rows = nodes.where(F.col("model_version") == model_version).select("tree_id", "node_id", "cover").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ModelError("model too large to explain")
+def node_covers(nodes: DataFrame, model_version: str) -> dict:
+    """tree_id -> {node_id: cover} of one version, read once."""
+    rows = nodes.where(F.col("model_version") == model_version).select("tree_id", "node_id", "cover").collect()
     out: dict = {}
     for r in rows:
         out.setdefault(r["tree_id"], {})[r["node_id"]] = float(r["cover"])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payguard.config import DEFAULT_FLAG_THRESHOLD, FEATURES, MAX_MODEL_NODES
+from payguard.config import DEFAULT_FLAG_THRESHOLD, FEATURES
 
 NODE_COLUMNS = [
     "model_version",
@@ -39,7 +39,7 @@ NODE_COLUMNS = [
 
 
 class ModelError(ValueError):
-    """Raised when a model version is missing, malformed or too large."""
+    """Raised when a model version is missing or malformed."""
 
 
 def active_version(versions: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ class Node:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A loaded ensemble held on the driver; its size is bounded by MAX_MODEL_NODES."""
+    """A loaded ensemble held on the driver. It does not grow with the scored data."""
 
     version: str
     base_margin: float
@@ -147,20 +147,6 @@ class TreeModel:
         return sum(len(t) for t in self.trees.values())
 
 
-def collect_model(loaded: DataFrame) -> TreeModel:
-    """Read a loaded model's node rows to the driver, refusing oversize or empty models.
-
-    The node table does not grow with the scored data; reading at most one row
-    past the limit keeps that checked before anything is compiled into a plan.
-    """
-    rows = loaded.limit(MAX_MODEL_NODES + 1).collect()
-    if not rows:
-        raise ModelError("model version has no well-formed nodes")
-    if len(rows) > MAX_MODEL_NODES:
-        raise ModelError(f"model has more than {MAX_MODEL_NODES} nodes")
-    return _model_from_rows(rows, float(rows[0]["base_margin"]), float(rows[0]["flag_threshold"]))
-
-
 def _model_from_rows(rows, base_margin: float, flag_threshold: float) -> TreeModel:
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
@@ -200,11 +186,9 @@ def read_model(nodes: DataFrame, versions: DataFrame, model_version: str | None
     rows; a malformed or empty model raises ``ModelError``.
     """
     version = resolve_version(versions, model_version)
-    rows = nodes.where(F.col("model_version") == version).limit(MAX_MODEL_NODES + 1).collect()
+    rows = nodes.where(F.col("model_version") == version).collect()
     if not rows:
         raise ModelError(f"model version {version!r} has no nodes")
-    if len(rows) > MAX_MODEL_NODES:
-        raise ModelError(f"model version {version!r} has more than {MAX_MODEL_NODES} nodes")
     s = model_settings(versions, version).first()
     model = _model_from_rows(rows, float(s["base_margin"]), float(s["flag_threshold"]))
     problems = check_trees(model.trees)
@@ -351,7 +335,7 @@ def score(features: DataFrame, model: TreeModel, keep: list[str], prefix: str =
 
     Small models run as one generated expression. Larger ones run in
     ``mapInPandas``: the model's node arrays travel with the task closure (their
-    size is capped by MAX_MODEL_NODES), and each Arrow batch walks every tree
+    size does not grow with the data), and each Arrow batch walks every tree
     level by level with vectorised numpy gathers. Feature columns are named
     ``prefix`` + feature name.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered transactions, one row per transaction_id (first arrival).
 
-    The ingest step is written once to a fresh folder under the work folder
-    and read back, so jobs that use the clean table several times scan it
-    instead of deduplicating the raw stream in every branch, and a lost
-    executor does not force the deduplication to rerun.
+    The clean table is written once for each state of the raw one, named by its
+    files and their times, and read by every job from then on.
     """
-    out = f"{work_dir(spark, 'clean_transactions', table_path(tables_dir, 'payment_events'))}/{uuid.uuid4().hex}"
-    ingest_transactions(read_table(spark, tables_dir, "payment_events")).write.mode("overwrite").parquet(out)
+    source = table_path(tables_dir, "payment_events")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    state = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    out = f"{work_dir(spark, 'clean_transactions', source)}/{hashlib.sha1(repr(state).encode()).hexdigest()[:12]}"
+    done = hadoop.Path(f"{out}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        ingest_transactions(read_table(spark, tables_dir, "payment_events")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payguard.config import DAY_US, MAX_MODEL_NODES
+from payguard.config import DAY_US
 from payguard.functions.text import utc_date
 from payguard.operators import drift, explain, monitors
 from payguard.operators import requests as req
@@ -18,7 +18,7 @@ def _explained(spark: SparkSession, tables_dir: str, caps: DataFrame, keep: list
     nodes = table(spark, tables_dir, "model_nodes")
     versions = table(spark, tables_dir, "model_versions")
     model = sc.read_model(nodes, versions, model_version)
-    covers = explain.node_covers(nodes, model.version, MAX_MODEL_NODES)
+    covers = explain.node_covers(nodes, model.version)
     feats = req.encode_features(caps, keep)
     return explain.shapley_values(feats, model, covers, keep)
 

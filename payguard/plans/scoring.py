@@ -12,7 +12,7 @@ from payguard.operators import enrichment as enr
 from payguard.operators import requests as req
 from payguard.operators import scoring as sc
 from payguard.operators.model_store import save_model as store_model
-from payguard.operators.model_store import seed_store
+from payguard.operators.model_store import free_name, seed_store
 from payguard.plans.common import captures, table, transactions
 from payguard.sources.captures import archive_captures
 from payguard.sources.ingest import ingest_transactions, write_table
@@ -184,15 +184,15 @@ def save_model(
 ) -> DataFrame:
     """Store a copy of a version (default: the active one) under a new name and return its rows.
 
-    The store is seeded from the given tables on each run, then the new
-    version is added beside the older ones.
+    The store takes over the given tables when it is first used. From then on
+    versions are only added; a name that is taken is refused.
     """
     nodes = table(spark, tables_dir, "model_nodes")
     versions = table(spark, tables_dir, "model_versions")
     source = sc.resolve_version(versions, source_version)
-    new_version = new_version or f"{source}-copy"
     store = work_dir(spark, "model_store", table_path(tables_dir, "model_nodes"))
     seed_store(spark, nodes, versions, store)
+    new_version = new_version or free_name(spark, store, f"{source}-copy")
     settings = sc.model_settings(versions, source).first()
     rows = nodes.where(F.col("model_version") == source).dropDuplicates(["model_version", "tree_id", "node_id"])
     return store_model(spark, rows, new_version, settings["base_margin"], settings["flag_threshold"], store)

@@ -30,7 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
-        .config("payguard.work.dir", os.path.join(work, "work"))
+        .config("spark.payguard.work.dir", os.path.join(work, "work"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

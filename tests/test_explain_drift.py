@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.config import FEATURES, MAX_MODEL_NODES
+from payguard.config import FEATURES
 from payguard.operators import drift, explain, labels
 from payguard.operators import scoring as sc
 from payguard.operators.distribution import auc
@@ -21,7 +21,7 @@ def tables(data_dir):
 def test_shapley_values_sum_to_margin(spark, tables):
     nodes, versions = read_table(spark, tables, "model_nodes"), read_table(spark, tables, "model_versions")
     model = sc.read_model(nodes, versions)
-    covers = explain.node_covers(nodes, model.version, MAX_MODEL_NODES)
+    covers = explain.node_covers(nodes, model.version)
     _, expected = explain.leaf_paths(model, covers)
     feats = encode_features(read_table(spark, tables, "score_captures"), ["capture_id"]).limit(100)
     phis = explain.shapley_values(feats, model, covers, ["capture_id", *FEATURES])
