@@ -31,6 +31,8 @@ PLACES = WINDOW - ANCHOR + 1
 WIDTH = WINDOW + PLACES - 1
 #: Fills strings up; no UTF-8 text has this byte.
 FILL = 255
+#: Bytes of each anchor's hash that are exchanged to find the shared ones.
+HASH_BYTES = 5
 #: Bytes that are worked on at a time.
 BLOCK = 1 << 21
 _BYTE = np.random.Generator(np.random.PCG64(50)).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,7 +125,7 @@ def suffixes(texts: list[str | None], shared: list[bytes]) -> tuple[np.ndarray,
         bounds = np.searchsorted(part, np.arange(len(rows) + 1))
         for i, row in enumerate(rows):
             own = slice(bounds[i], bounds[i + 1])
-            wanted[own] = np.isin(hashes[at[own]], np.frombuffer(shared[row], np.uint64))
+            wanted[own] = np.isin(hashes[at[own]] & np.uint64((1 << 8 * HASH_BYTES) - 1), np.frombuffer(shared[row], np.uint64))
         at, starts, part, count = at[wanted], starts[wanted], part[wanted], count[wanted]
         after, before = starts + count - 1 + WINDOW - at, at - starts
         strings = np.full((len(at), WIDTH), FILL, np.uint8)
@@ -260,7 +262,7 @@ def repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "hashes": anchors(list(batch["text"]))})
 
-    shared = shared_hashes(texts.mapInPandas(each, "doc_id long, hashes binary"))
+    shared = settled(shared_hashes(texts.mapInPandas(each, "doc_id long, hashes binary"), width=HASH_BYTES))
     runs = texts.join(shared, "doc_id").mapInPandas(
         sorted_runs(parts), "part int, known boolean, shared binary, rest binary, docs binary, starts binary, counts binary")
     found = settled(runs.groupBy("part").applyInPandas(merged_runs, "doc_id long, spans binary").groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))

@@ -15,6 +15,18 @@ from pyspark.sql import DataFrame
 from payguard.llm.word_runs import mixed
 
 
+def _short(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The lowest `width` bytes of each hash."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _long(short: bytes, width: int) -> np.ndarray:
+    """Hashes from their lowest bytes; the others are zero."""
+    whole = np.zeros((len(short) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(short, np.uint8).reshape(-1, width)
+    return whole.view(np.uint64)[:, 0]
+
+
 def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     order = np.argsort(docs, kind="stable")
     docs, hashes = docs[order], hashes[order]
@@ -23,10 +35,10 @@ def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs[starts], "shared": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
 
 
-def _packed(key: str, keys: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
+def _packed(key: str, keys: np.ndarray, docs: np.ndarray, hashes: np.ndarray, width: int) -> pd.DataFrame:
     """A row for each value of keys, with its docs and hashes."""
     order = np.lexsort((docs, keys))
-    docs, hashes, keys = docs[order], hashes[order], keys[order]
+    docs, hashes, keys = docs[order], _short(hashes[order], width), keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
     ends = np.append(starts[1:], len(keys))
     return pd.DataFrame({key: keys[starts].astype(np.int32), "docs": [docs[a:b].tobytes() for a, b in zip(starts, ends)], "hashes": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
@@ -41,12 +53,14 @@ def _repeated(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return docs, hashes, np.repeat(docs[starts] != docs[starts + sizes - 1], sizes)
 
 
-def shared_hashes(rows: DataFrame, parts: int | None = None) -> DataFrame:
+def shared_hashes(rows: DataFrame, parts: int | None = None, width: int = 8) -> DataFrame:
     """doc_id and shared, for rows (doc_id long, hashes binary of 64-bit numbers): the hashes that another doc_id has too.
 
     Each document with such hashes gets one row. A hash that repeats within a
     task's batch is settled there and sent on once, so a hash in a third of all documents costs no more
     than one entry a batch. `parts` is by default the session's number of shuffle partitions.
+    With a `width` below 8 only the lowest bytes of each hash are exchanged and returned; now and then a
+    hash then counts as shared that isn't, but never the other way round.
     """
     parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -60,21 +74,21 @@ def shared_hashes(rows: DataFrame, parts: int | None = None) -> DataFrame:
             asks = np.append(True, hashes[1:] != hashes[:-1])
             turn += 1
             if known.any():
-                yield pd.DataFrame({"part": [(turn * 7919 + int(hashes[0] % np.uint64(parts))) % parts], "known": True, "docs": [docs[known].tobytes()], "hashes": [hashes[known].tobytes()]})
+                yield pd.DataFrame({"part": [(turn * 7919 + int(hashes[0] % np.uint64(parts))) % parts], "known": True, "docs": [docs[known].tobytes()], "hashes": [_short(hashes[known], width).tobytes()]})
             docs, hashes = docs[asks], hashes[asks]
-            yield _packed("part", (hashes >> np.uint64(20)) % np.uint64(parts), docs, hashes).assign(known=False)
+            yield _packed("part", (hashes >> np.uint64(20)) % np.uint64(parts), docs, hashes, width).assign(known=False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        out = [(np.frombuffer(row.docs, np.int64), np.frombuffer(row.hashes, np.uint64)) for row in group.itertuples() if row.known]
+        out = [(np.frombuffer(row.docs, np.int64), _long(row.hashes, width)) for row in group.itertuples() if row.known]
         asked = group[~group["known"]]
         if len(asked):
-            docs, hashes, known = _repeated(np.frombuffer(b"".join(asked["docs"]), np.int64), np.frombuffer(b"".join(asked["hashes"]), np.uint64))
+            docs, hashes, known = _repeated(np.frombuffer(b"".join(asked["docs"]), np.int64), _long(b"".join(asked["hashes"]), width))
             out.append((docs[known], hashes[known]))
         docs, hashes = map(np.concatenate, zip(*out))
-        return _packed("block", mixed(docs.astype(np.uint64)) % np.uint64(parts), docs, hashes)
+        return _packed("block", mixed(docs.astype(np.uint64)) % np.uint64(parts), docs, hashes, width)
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        return _by_document(np.frombuffer(b"".join(group["docs"]), np.int64), np.frombuffer(b"".join(group["hashes"]), np.uint64))
+        return _by_document(np.frombuffer(b"".join(group["docs"]), np.int64), _long(b"".join(group["hashes"]), width))
 
     packed = rows.mapInPandas(pack, "part int, known boolean, docs binary, hashes binary")
     answers = packed.groupBy("part").applyInPandas(compare, "block int, docs binary, hashes binary")
