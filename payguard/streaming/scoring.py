@@ -19,7 +19,7 @@ from payguard.operators import alerts
 from payguard.operators import requests as req
 from payguard.operators import scoring as sc
 from payguard.operators.activity import ACTIVITY_COLUMNS
-from payguard.streaming.state import keyed_activity_and_demographics, tagged_events
+from payguard.streaming.state import STORE, STORE_SETTING, keyed_activity_and_demographics
 
 SCORED_COLUMNS = [
     "transaction_id", "customer_id", *DEMOGRAPHIC_FIELDS, "event_created_at_ts", "transaction_value", "channel_type",
@@ -32,10 +32,16 @@ SCORED_ORDER = [
 ]
 
 
-def keyed_stream(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per first-arriving transaction: rolling activity and as-of-arrival demographics."""
-    out = keyed_activity_and_demographics(tagged_events(transactions, changes))
-    return out.withColumn("event_created_at_ts", F.timestamp_micros("event_us")).drop("event_us")
+def start(rows: DataFrame, write, checkpoint: str, trigger: dict | None):
+    """Start a query over keyed state that hands each micro-batch to `write`; every 60 seconds by default."""
+    conf = rows.sparkSession.conf
+    before = conf.get(STORE_SETTING)
+    conf.set(STORE_SETTING, STORE)
+    try:
+        writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
+    finally:
+        conf.set(STORE_SETTING, before)
 
 
 def score_rows(keyed: DataFrame, model: sc.TreeModel) -> tuple[DataFrame, DataFrame]:
@@ -85,10 +91,7 @@ def start_scoring_stream(
     ``trigger`` defaults to a 60-second processing-time trigger, the
     checkpoint interval; pass ``{"availableNow": True}`` to drain the input.
     """
-    keyed = keyed_stream(transactions, changes)
-    writer = keyed.writeStream.foreachBatch(batch_writer(model, out_dir)).option("checkpointLocation", checkpoint)
-    trigger = trigger or {"processingTime": "60 seconds"}
-    return writer.trigger(**trigger).start()
+    return start(keyed_activity_and_demographics(transactions, changes), batch_writer(model, out_dir), checkpoint, trigger)
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,10 +104,7 @@ def start_keyed_stream(
     trigger: dict | None = None,
 ):
     """Stream only the keyed state's output (activity and demographics) to Parquet."""
-    keyed = keyed_stream(transactions, changes)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/keyed/batch={batch_id}")
 
-    trigger = trigger or {"processingTime": "60 seconds"}
-    return keyed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return start(keyed_activity_and_demographics(transactions, changes), write, checkpoint, trigger)

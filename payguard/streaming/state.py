@@ -1,194 +1,177 @@
-"""Per-customer keyed state shared by the transaction and changelog streams.
-
-Both streams are tagged and unioned, then grouped by customer_id into one
-``applyInPandasWithState`` operator. Within a micro-batch a customer's events
-take effect in arrival order: a change at its updated_at, a transaction at its
-ingested_at, a change first at equal instants. The state holds the
-customer's transactions of the trailing 30 days (event time, value), the ids
-seen recently (to drop redelivered copies), and the current demographic row.
-Changes emit nothing; each first-arriving transaction emits one row with its
-exact rolling activity and the demographics in effect at its arrival.
+"""Keyed state shared by the transaction and changelog streams.
+
+Redelivered copies are dropped by transaction_id first. Transactions and
+changes then meet in one operator keyed by customer_id: a change takes effect
+at its updated_at, a transaction at its arrival, a change first at equal
+instants. Changes emit nothing; each transaction emits one row with its exact
+rolling activity and the demographics in effect at its arrival.
+
+Nothing in the state expires, since a transaction may arrive any number of days
+late and still needs its full frame. So results don't depend on where
+micro-batches begin and end, as long as both streams deliver in order of
+arrival. The state lives on disk in small entries, of which a transaction
+touches a bounded number however many its customer has.
 """
 
 from __future__ import annotations
 
+import bisect
+import json
+import math
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from payguard.config import DAY_US, DEMOGRAPHIC_FIELDS, WINDOWS
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("kind", T.IntegerType()),  # 0 change, 1 transaction
-        T.StructField("effect_us", T.LongType()),
-        T.StructField("order_a", T.StringType()),
-        T.StructField("order_b", T.StringType()),
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("event_us", T.LongType()),
-        T.StructField("transaction_value", T.DoubleType()),
-        T.StructField("value_null", T.BooleanType()),
-        T.StructField("channel_type", T.StringType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        *[T.StructField(f, T.StringType()) for f in DEMOGRAPHIC_FIELDS],
-        T.StructField("updated_us", T.LongType()),
-        T.StructField("seq", T.StringType()),
-    ]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.LongType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("event_us", T.LongType()),
-        T.StructField("transaction_value", T.DoubleType()),
-        T.StructField("channel_type", T.StringType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        *[
-            T.StructField(f"tx_{m}_{w}", T.LongType() if m == "count" else T.DoubleType())
-            for w, _ in WINDOWS
-            for m in ("count", "sum", "avg")
-        ],
-        *[T.StructField(f, T.StringType()) for f in DEMOGRAPHIC_FIELDS],
-        T.StructField("profile_seq", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("buffer", T.StringType()),
-        T.StructField("seen", T.StringType()),
-        T.StructField("demo", T.StringType()),
-    ]
-)
-
-
-def tagged_events(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both streams in one schema, tagged by kind, with their effect instant.
-
-    64-bit keys travel as text: in a mixed batch a null-padded integer column
-    would reach pandas as float64 and lose digits beyond 2^53.
-    """
-    none = lambda t: F.lit(None).cast(t)
-    tx = transactions.select(
-        F.col("customer_id"),
-        F.lit(1).alias("kind"),
-        F.unix_micros("ingested_at").alias("effect_us"),
-        F.length("sequence_number").cast("string").alias("order_a"),
-        F.col("sequence_number").alias("order_b"),
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.unix_micros("event_created_at_ts").alias("event_us"),
-        F.col("transaction_value"),
-        F.col("transaction_value").isNull().alias("value_null"),
-        F.col("channel_type"),
-        F.col("ingested_at"),
-        *[none("string").alias(f) for f in DEMOGRAPHIC_FIELDS],
-        none("long").alias("updated_us"),
-        none("string").alias("seq"),
-    )
-    ch = changes.select(
-        F.col("customer_id"),
-        F.lit(0).alias("kind"),
-        F.unix_micros("updated_at").alias("effect_us"),
-        F.col("seq").cast("string").alias("order_a"),
-        none("string").alias("order_b"),
-        none("string").alias("transaction_id"),
-        none("long").alias("event_us"),
-        none("double").alias("transaction_value"),
-        F.lit(True).alias("value_null"),
-        none("string").alias("channel_type"),
-        none("timestamp").alias("ingested_at"),
-        *[F.col(f) for f in DEMOGRAPHIC_FIELDS],
-        F.unix_micros("updated_at").alias("updated_us"),
-        F.col("seq").cast("string").alias("seq"),
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from payguard.config import DAY_US, DEMOGRAPHIC_FIELDS, HOUR_US, WINDOWS
+
+#: State store that the customer state needs, and the setting that names it.
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+#: Lengths of the nested spans of time that activity is totalled by, in microseconds.
+SPANS = (32 * DAY_US, DAY_US, HOUR_US, 60_000_000, 1_000_000, 1)
+#: Parts that the rows without a customer are dealt to; they share no state.
+SPREAD = 1024
+#: Stands for a missing arrival time, which sorts before all others.
+NO_TIME = -(1 << 62)
+
+# Nullable numbers travel as text: pandas would turn them into floats, and nulls into NaN.
+TRANSACTION = "transaction_id string, customer_id string, effect_us long, sequence_number string, event_us string, transaction_value string, channel_type string"
+CHANGE = ", ".join(f"{field} string" for field in DEMOGRAPHIC_FIELDS) + ", seq string"
+ACTIVITY = ", ".join(f"tx_count_{w} string, tx_sum_{w} double, tx_avg_{w} double" for w, _ in WINDOWS)
+OUTPUT = f"{TRANSACTION}, {ACTIVITY}, {CHANGE}"
+_CHANGE_FIELDS = [*DEMOGRAPHIC_FIELDS, "seq"]
+_TRANSACTION_FIELDS = [field.split()[0] for field in TRANSACTION.split(", ")]
+_OUTPUT_FIELDS = [field.split()[0] for field in OUTPUT.split(", ")]
+
+
+def first_copies(transactions: DataFrame) -> DataFrame:
+    """The first copy of each transaction_id to arrive, however late the others come."""
+    def first(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        state.update((True,))
+        copies = pd.concat(list(frames))
+        if len(copies) > 1:
+            order = copies["sequence_number"].fillna("")
+            copies = copies.assign(size=order.str.len(), order=order).sort_values(["effect_us", "size", "order"])
+        yield copies[_TRANSACTION_FIELDS].head(1)
+
+    effect = F.coalesce(F.unix_micros("ingested_at"), F.lit(NO_TIME)).alias("effect_us")
+    text = lambda column, name: column.cast("string").alias(name)
+    rows = transactions.select(
+        text(F.col("transaction_id"), "transaction_id"), "customer_id", effect, "sequence_number",
+        text(F.unix_micros("event_created_at_ts"), "event_us"), text(F.col("transaction_value"), "transaction_value"), "channel_type",
     )
-    return tx.unionByName(ch)
+    return rows.groupBy("transaction_id").applyInPandasWithState(first, TRANSACTION, "seen boolean", "append", "NoTimeout")
 
 
-def make_state_function(seen_retention_us: int = 30 * DAY_US):
-    """The per-customer update function; self-contained so it ships by value."""
-    horizon = max(w for _, w in WINDOWS)
-    windows = list(WINDOWS)
-    demo_fields = list(DEMOGRAPHIC_FIELDS)
-    out_cols = [f.name for f in OUTPUT_SCHEMA.fields]
+class Activity:
+    """Totals of a customer's transactions by event time: number, number with a value, and exact sum.
 
-    def update(key, frames, state):
-        import bisect
-        import json
-        import math
-
-        import pandas as pd
+    An entry covers one span and holds the totals of its parts, which are the spans of the next length.
+    """
 
-        if state.exists:
-            buf_s, seen_s, demo_s = state.get
-            buf = json.loads(buf_s)
-            seen = json.loads(seen_s)
-            demo = json.loads(demo_s) if demo_s else None
-        else:
-            buf, seen, demo = [[], []], {}, None
-        times, values = buf
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
+    def __init__(self, stored):
+        self.stored, self.entries, self.changed = stored, {}, set()
+
+    def entry(self, level: int, at: int) -> dict[int, list]:
+        if (level, at) not in self.entries:
+            found = self.stored.getValue((level, at))
+            self.entries[level, at] = {int(part): totals for part, totals in json.loads(found[0]).items()} if found else {}
+        return self.entries[level, at]
+
+    def add(self, time: int, value: float | None) -> None:
+        known = value is not None and not math.isnan(value)
+        # Sums run in millionths, so they are exact in any order.
+        amount = 0 if not known else value if math.isinf(value) else int(Decimal(repr(value)).scaleb(6).to_integral_value(ROUND_HALF_UP))
+        for level, (span, part) in enumerate(zip(SPANS, SPANS[1:])):
+            totals = self.entry(level, time // span).setdefault(time // part, [0, 0, 0])
+            totals[:] = totals[0] + 1, totals[1] + known, totals[2] + amount
+            self.changed.add((level, time // span))
+
+    def total(self, start: int, end: int, level: int = 0) -> list:
+        """Totals of the transactions with start <= time < end."""
+        span, part = SPANS[level], SPANS[level + 1]
+        result = [0, 0, 0]
+        for at in range(start // span, (end - 1) // span + 1):
+            for i, totals in self.entry(level, at).items():
+                first, last = max(start, i * part), min(end, (i + 1) * part)
+                if first < last:
+                    inside = totals if last - first == part else self.total(first, last, level + 1)
+                    result = [a + b for a, b in zip(result, inside)]
+        return result
+
+    def frames(self, time: int) -> list:
+        """Count, sum and average of each trailing window that ends at `time`."""
+        found = []
+        for _, width in WINDOWS:
+            rows, known, amount = self.total(time - width + 1, time + 1)
+            found += [str(rows), amount / 10**6, amount / 10**6 / known if known else None]
+        return found
+
+    def save(self) -> None:
+        for key in self.changed:
+            self.stored.updateValue(key, (json.dumps(self.entries[key]),))
+
+
+class CustomerState(StatefulProcessor):
+    """Keeps a customer's changes and activity, and answers each transaction from them."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.changes = handle.getListState("changes", f"effect_us long, {CHANGE}")
+        self.activity = handle.getMapState("activity", "level int, at long", "totals string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True).astype(object)
+        events = events.where(events.notna(), None)
+        new = [(int(row[0]), *row[1:]) for row in events.loc[events["is_change"].astype(bool), ["effect_us", *_CHANGE_FIELDS]].itertuples(index=False, name=None)]
+        if new:
+            self.changes.appendList(new)
+        arrived = events.loc[~events["is_change"].astype(bool), _TRANSACTION_FIELDS]
+        if arrived.empty:
             return
-        # Arrival order: effect instant, changes before transactions, then
-        # the changelog seq or the shard position (length, text).
-        records = list(pdf.itertuples(index=False))
-        records.sort(key=lambda r: (int(r.effect_us), int(r.kind), int(r.order_a), r.order_b or ""))
-        customer = key[0]
-        out = []
-        latest_effect = None
-        for r in records:
-            latest_effect = r.effect_us if latest_effect is None else max(latest_effect, r.effect_us)
-            if r.kind == 0:
-                k = [int(r.updated_us), int(r.seq)]
-                if demo is None or k >= demo["key"]:
-                    demo = {"key": k, "row": [None if pd.isna(getattr(r, f)) else getattr(r, f) for f in demo_fields]}
-                continue
-            tid = int(r.transaction_id)
-            if str(tid) in seen:
-                continue
-            seen[str(tid)] = int(r.effect_us)
-            # Arrow turns null doubles into NaN; value_null tells them apart.
-            raw = None if r.value_null else float(r.transaction_value)
-            value = None if raw is None or math.isnan(raw) else raw
-            acts = [None] * (3 * len(windows))
-            if customer is not None and not pd.isna(r.event_us):
-                t = int(r.event_us)
-                pos = bisect.bisect_right(times, t)
-                times.insert(pos, t)
-                values.insert(pos, value)
-                hi = bisect.bisect_right(times, t)
-                for i, (_, width) in enumerate(windows):
-                    lo = bisect.bisect_right(times, t - width)
-                    window = values[lo:hi]
-                    valid = [v for v in window if v is not None and not math.isnan(v)]
-                    acts[3 * i] = hi - lo
-                    acts[3 * i + 1] = math.fsum(valid)
-                    acts[3 * i + 2] = math.fsum(valid) / len(valid) if valid else None
-            row_demo = demo["row"] if demo is not None and customer is not None else [None] * len(demo_fields)
-            seq = demo["key"][1] if demo is not None and customer is not None else None
-            out.append(
-                [tid, customer, None if pd.isna(r.event_us) else int(r.event_us),
-                 raw,
-                 r.channel_type, r.ingested_at, *acts, *row_demo, seq]
-            )
-        # Evict transactions older than the longest window behind the latest
-        # event, and remembered ids older than the retention.
-        if times:
-            cut = bisect.bisect_right(times, times[-1] - horizon)
-            times, values = times[cut:], values[cut:]
-        if latest_effect is not None:
-            seen = {k: v for k, v in seen.items() if v > latest_effect - seen_retention_us}
-        state.update((json.dumps([times, values]), json.dumps(seen), json.dumps(demo) if demo else None))
-        if out:
-            yield pd.DataFrame(out, columns=out_cols)
-
-    return update
-
-
-def keyed_activity_and_demographics(events: DataFrame) -> DataFrame:
-    """Apply the shared keyed state to tagged events; one row per first-arriving transaction."""
-    return events.groupBy("customer_id").applyInPandasWithState(
-        make_state_function(), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+        none = [None] * len(_CHANGE_FIELDS)
+        changes = sorted(((row[0], int(row[-1] or 0)), list(row[1:])) for row in map(tuple, self.changes.get())) if key[0] is not None else []
+        instants = [change[0][0] for change in changes]
+        activity, out = Activity(self.activity), []
+        for row in sorted(arrived.itertuples(index=False), key=lambda r: (r.effect_us, len(r.sequence_number or ""), r.sequence_number or "")):
+            frames = [None] * 3 * len(WINDOWS)
+            if key[0] is not None and row.event_us is not None:
+                activity.add(int(row.event_us), None if row.transaction_value is None else float(row.transaction_value))
+                frames = activity.frames(int(row.event_us))
+            at = bisect.bisect_right(instants, row.effect_us)
+            out.append([*row, *frames, *(changes[at - 1][1] if at else none)])
+        activity.save()
+        yield pd.DataFrame(out, columns=_OUTPUT_FIELDS)
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_activity_and_demographics(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per distinct transaction_id with its rolling activity and demographics at arrival."""
+    empty = lambda fields: [F.lit(None).cast("string").alias(field) for field in fields]
+    spread = F.when(F.col("customer_id").isNull(), F.pmod(F.xxhash64("transaction_id"), F.lit(SPREAD))).otherwise(0).alias("spread")
+    tx = first_copies(transactions).select("*", *empty(_CHANGE_FIELDS), F.lit(False).alias("is_change"), spread)
+    ch = changes.where("customer_id is not null and updated_at is not null").select(
+        "customer_id", F.unix_micros("updated_at").alias("effect_us"), *DEMOGRAPHIC_FIELDS, F.col("seq").cast("string").alias("seq"),
+        *empty(["transaction_id", "sequence_number", "event_us", "transaction_value", "channel_type"]),
+        F.lit(True).alias("is_change"), F.lit(0).cast("long").alias("spread"),
+    )
+    keyed = tx.unionByName(ch).groupBy("customer_id", "spread").transformWithStateInPandas(CustomerState(), OUTPUT, "Append", "None")
+    return keyed.select(
+        F.col("transaction_id").cast("long").alias("transaction_id"),
+        "customer_id",
+        F.timestamp_micros(F.col("event_us").cast("long")).alias("event_created_at_ts"),
+        F.col("transaction_value").cast("double").alias("transaction_value"),
+        "channel_type",
+        F.timestamp_micros(F.nullif("effect_us", F.lit(NO_TIME))).alias("ingested_at"),
+        *[F.col(f"tx_{m}_{w}").cast("long" if m == "count" else "double").alias(f"tx_{m}_{w}") for w, _ in WINDOWS for m in ("count", "sum", "avg")],
+        *DEMOGRAPHIC_FIELDS,
+        F.col("seq").cast("long").alias("profile_seq"),
     )

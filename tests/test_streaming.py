@@ -56,3 +56,40 @@ def test_stream_equals_batch(spark):
     assert [x for x in se if x[0] == 8] == [(8, "40", "female", "3", "STANDARD", 3)]
     assert [x for x in be if x[0] == 8] == [(8, None, None, None, None, None)]
     assert [x for x in se if x[0] != 8] == [x for x in be if x[0] != 8]
+
+
+def test_results_do_not_depend_on_batches(spark):
+    """Made-up payments: rows 40 days late, a copy redelivered after 31 days, and changes between arrivals."""
+    from payguard.streaming.scoring import start_keyed_stream
+
+    day = dt.timedelta(days=1)
+    seq = 10**55
+    # (id, event time, arrival, value), in order of arrival
+    plan = [
+        (1, 0, 0, 1.0), (2, 1, 1, 2.0), (3, 29, 29, 4.0), (1, 0, 32, 1.0), (4, 45, 45, 8.0),
+        (5, 5, 46, 16.0), (6, 1, 46.5, 32.0), (7, 46, 47, 64.0), (8, 30, 48, 128.0),
+    ]
+    events = [(i, "a", T0 + t * day, v, "ONLINE", 1, str(seq + k), T0 + a * day) for k, (i, t, a, v) in enumerate(plan)]
+    changes = [("a", str(20 + k), "male", "1", "FREE", "5", "LOW", T0 + t * day, k) for k, t in enumerate([0.5, 29, 46.2, 60])]
+    # Frames of 30 days hold the ids that arrived by then; the changes' ages follow arrival.
+    ids = {1: [1], 2: [1, 2], 3: [1, 2, 3], 4: [3, 4], 5: [1, 2, 5], 6: [1, 2, 6], 7: [3, 4, 7], 8: [2, 6, 3, 5, 8]}
+    value = {i: v for i, _, _, v in plan}
+    age = {1: None, 2: "20", 3: "21", 4: "21", 5: "21", 6: "22", 7: "22", 8: "22"}
+    expected = sorted((i, len(f), sum(value[j] for j in f), age[i]) for i, f in ids.items())
+    for cuts in ([100], [30, 46.1, 100]):
+        base, before = tempfile.mkdtemp(prefix="run-", dir="/tmp"), -1
+        for k, cut in enumerate(cuts):
+            inside = lambda time: T0 + before * day < time <= T0 + cut * day
+            for name, rows, at, schema in (("tx", events, 7, PAYMENT_EVENTS), ("ch", changes, 7, PROFILE_CHANGES)):
+                spark.createDataFrame([r for r in rows if inside(r[at])], schema).coalesce(1).write.parquet(f"{base}/{name}/{k}")
+            tx, ch = (spark.readStream.schema(s).option("recursiveFileLookup", True).parquet(f"{base}/{n}") for n, s in (("tx", PAYMENT_EVENTS), ("ch", PROFILE_CHANGES)))
+            start_keyed_stream(spark, tx, ch, f"{base}/out", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+            before = cut
+        assert _rows(spark.read.parquet(f"{base}/out/keyed"), ["transaction_id", "tx_count_30d", "tx_sum_30d", "age"]) == expected
+
+
+def test_restarted_stream_equals_an_uninterrupted_one(spark, data_dir):
+    restarted = streams.stream_recovery(spark, f"{data_dir}/sf0.001")
+    whole = streams.stream_score_transactions(spark, f"{data_dir}/sf0.001")
+    assert restarted.count() == restarted.select("transaction_id").distinct().count() > 0
+    assert restarted.exceptAll(whole).count() == 0 and whole.exceptAll(restarted).count() == 0
