@@ -93,3 +93,25 @@ def test_restarted_stream_equals_an_uninterrupted_one(spark, data_dir):
     whole = streams.stream_score_transactions(spark, f"{data_dir}/sf0.001")
     assert restarted.count() == restarted.select("transaction_id").distinct().count() > 0
     assert restarted.exceptAll(whole).count() == 0 and whole.exceptAll(restarted).count() == 0
+
+
+def test_batch_that_fails_after_writing_is_replayed(spark):
+    """The first run dies once its rows are written but not committed; the restart writes them anew, none twice."""
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from payguard.streaming.scoring import start, start_keyed_stream
+    from payguard.streaming.state import keyed_activity_and_demographics
+
+    folder, base = _tables(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tx, ch = streams._sources(spark, folder)
+
+    def dies(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{base}/out/keyed/batch={batch_id}")
+        raise RuntimeError("made-up failure")
+
+    with pytest.raises(StreamingQueryException):
+        start(keyed_activity_and_demographics(tx, ch), dies, f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+    start_keyed_stream(spark, tx, ch, f"{base}/out", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+    rows = _rows(spark.read.parquet(f"{base}/out/keyed"), ["transaction_id", "tx_count_30d"])
+    assert rows == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (6, 5), (7, None), (8, None)]
