@@ -67,6 +67,13 @@ def pieces(texts: pd.Series) -> Iterator[tuple[str, list[int], list[int]]]:
         yield " ".join(joined), rows, ends
 
 
+def sections(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of a batch, about PIECE characters of text at a time, as what is kept for each word is far larger than the word."""
+    ends = np.cumsum([len(text or "") for text in batch["text"]])
+    for _, rows in batch.groupby(ends // PIECE):
+        yield rows
+
+
 def learn(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log likelihood of every trigram slot in each, from texts (text, lang).
 
@@ -100,11 +107,12 @@ def proportions(scores: np.ndarray, starts: np.ndarray, allowed: np.ndarray) ->
     likely = np.exp(scores - best)
     share = allowed / allowed.sum(axis=1, keepdims=True)
     for step in range(STEPS + 1):
-        each = likely * np.repeat(share, sizes, axis=0)
+        each = likely * np.repeat(share.astype(np.float32), sizes, axis=0)
         total = each.sum(axis=1, keepdims=True) + 1e-30
         if step < STEPS:
-            share = np.add.reduceat(each / total, starts) / sizes[:, None]
-    return share, np.add.reduceat((np.log(total) + best)[:, 0], starts)
+            each /= total
+            share = np.add.reduceat(each, starts, dtype=np.float64) / sizes[:, None]
+    return share, np.add.reduceat((np.log(total) + best)[:, 0], starts, dtype=np.float64)
 
 
 def mixtures(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -112,7 +120,7 @@ def mixtures(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     langs = scores.shape[1]
     sizes = np.diff(np.append(starts, len(scores)))
     penalty = np.log(sizes) + 2
-    alone = np.add.reduceat(scores, starts)
+    alone = np.add.reduceat(scores, starts, dtype=np.float64)
     share = np.eye(langs)[alone.argmax(axis=1)]
     best = alone.max(axis=1)
     full, likelihood = proportions(scores, starts, np.ones((len(starts), langs)))
@@ -138,7 +146,7 @@ def identify(docs: DataFrame, langs: list[str], likelihoods: np.ndarray, *keep:
     shared = docs.sparkSession.sparkContext.broadcast(likelihoods)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in sections(whole)):
             share = np.zeros((len(batch), max(len(langs), 1)))
             found = [np.zeros((0, len(langs)), np.float32)], [np.zeros(0, int)]
             for text, rows, ends in pieces(batch["text"]) if langs else ():
