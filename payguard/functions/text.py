@@ -17,12 +17,12 @@ STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # An integer written in ASCII digits with an optional sign; digit groups may be
 # joined by single underscores.
-GROUPED_INTEGER_PATTERN = "^[+-]?[0-9]+(_[0-9]+)*$"
+GROUPED_INTEGER_PATTERN = "^[+-]?[0-9]+(_[0-9]+)*\\z"
 # An integer written in ASCII digits with an optional sign.
-PLAIN_INTEGER_PATTERN = "^[+-]?[0-9]+$"
+PLAIN_INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent.
-DECIMAL_PATTERN = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def ustrip(col: Column) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.functions.text import utc_date
-from payguard.operators.distribution import cumulative
-from payguard.operators.quality import baseline_statistics
+from payguard.operators.distribution import cumulative, exact_quantiles
+from payguard.operators.quality import DECILES, long_form
 
 PSI_NUMERIC = ["age", "tenure_months", "transaction_value"]
 PSI_CATEGORICAL = ["gender", "subscription_type", "income_bracket", "channel_type"]
@@ -37,10 +37,8 @@ def psi_drift(baseline: DataFrame, current: DataFrame, group: list[str] | None =
     the whole baseline.
     """
     group = group or []
-    stats = baseline_statistics(baseline)
-    edges = stats.where(F.col("feature").isin(PSI_NUMERIC)).select(
-        "feature", F.array_distinct(F.col("deciles")).alias("edges")
-    )
+    numeric = long_form(baseline).where(F.col("feature").isin(PSI_NUMERIC))
+    edges = exact_quantiles(numeric, ["feature"], "num", DECILES).select("feature", F.array_distinct("quantiles").alias("edges"))
     nb = baseline.agg(F.count("*").alias("_nb"))
     b = _bins(baseline, edges).groupBy("feature", "bin").agg(F.count("*").alias("_b"))
     c = _bins(current, edges, group).groupBy(*group, "feature", "bin").agg(F.count("*").alias("_c"))

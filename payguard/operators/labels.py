@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from payguard.functions.text import utc_date
 from payguard.operators.distribution import auc, cumulative
 
+#: Alert thresholds that a sweep compares: 0.50, 0.55 and so on to 0.95.
+SWEEP_THRESHOLDS = [k / 100 for k in range(50, 100, 5)]
+
 
 def latest_labels(confirmations: DataFrame, as_of=None) -> DataFrame:
     """Per transaction: the confirmation greatest by (confirmed_at, label_id) by ``as_of``."""
@@ -164,3 +167,29 @@ def calibration(labelled: DataFrame, buckets: int = 10, tolerance: float = 0.1)
         "violated", F.abs(F.col("gap")) > F.lit(tolerance)
     )
 
+
+def alert_threshold_sweep(captures: DataFrame, confirmations: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
+    """Per alert threshold: alerts, labelled, frauds, precision, recall and the value of the frauds.
+
+    A transaction counts once, by its earliest capture. Captures without a transaction_id each count,
+    unlabelled. Rows are first summed by the set of thresholds they reach, so their number doesn't grow
+    with the number of thresholds.
+    """
+    values = F.array(*map(F.lit, thresholds or SWEEP_THRESHOLDS))
+    lone = F.when(F.col("transaction_id").isNull(), F.col("capture_id"))
+    capture = F.struct("captured_at", "capture_id", "fraud_flag", "fraud_probability", "transaction_value")
+    first = captures.groupBy("transaction_id", lone.alias("_lone")).agg(F.min(capture).alias("_c")).select("transaction_id", "_c.*")
+    reached = F.filter(values, lambda t: F.col("fraud_flag") & (F.col("fraud_probability") >= t))
+    value = F.when(F.col("is_fraud") & ~F.isnan("transaction_value"), F.col("transaction_value"))
+    groups = first.join(latest_labels(confirmations), "transaction_id", "left").groupBy(reached.alias("reached")).agg(
+        F.count("*").alias("n"), F.count("is_fraud").alias("labels"), F.count_if("is_fraud").alias("positives"), F.sum(value).alias("value")
+    )
+    levels = captures.sparkSession.range(1).select(F.explode(values).alias("threshold"))
+    over = lambda column: F.coalesce(F.sum(F.when(F.array_contains("reached", F.col("threshold")), F.col(column))), F.lit(0))
+    return levels.join(F.broadcast(groups), F.lit(True), "left").groupBy("threshold").agg(
+        over("n").alias("alerts"), over("labels").alias("labelled"), over("positives").alias("frauds"),
+        F.sum("positives").alias("_all"), over("value").cast("double").alias("fraud_value")
+    ).select(
+        "threshold", "alerts", "labelled", "frauds", F.try_divide("frauds", "labelled").alias("precision"),
+        F.try_divide("frauds", "_all").alias("recall"), "fraud_value"
+    )

@@ -71,16 +71,15 @@ def baseline_statistics(baseline: DataFrame) -> DataFrame:
 def baseline_constraints(baseline: DataFrame) -> DataFrame:
     """Per feature: completeness, inferred type, numeric range, allowed categories."""
     lf = long_form(baseline)
-    txt = F.col("txt")
+    f, txt = F.col("feature"), F.col("txt")
     agg = lf.groupBy("feature").agg(
         (F.count_if(_present()) / F.count("*")).alias("completeness"),
         F.count_if(txt.isNotNull() & ~txt.rlike(PLAIN_INTEGER_PATTERN)).alias("_not_int"),
         F.count_if(txt.isNotNull() & ~txt.rlike(DECIMAL_PATTERN)).alias("_not_dec"),
         F.min("num").alias("min"),
         F.max("num").alias("max"),
-        F.array_sort(F.collect_set(txt)).alias("_cats"),
+        F.array_sort(F.collect_set(F.when(f.isin(CATEGORY_FEATURES), txt))).alias("_cats"),
     )
-    f = F.col("feature")
     typ = (
         F.when(f.isin(INTEGRAL_FEATURES), "integral")
         .when(f.isin(NUMERIC_FEATURES), "fractional")

@@ -60,6 +60,11 @@ def calibration(spark: SparkSession, tables_dir: str, buckets: int = 10, toleran
     return labels.calibration(_labelled(spark, tables_dir), buckets, tolerance)
 
 
+def alert_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds: list[float] | None = None) -> DataFrame:
+    """What each alert threshold would send and catch, to choose one."""
+    return labels.alert_threshold_sweep(captures(spark, tables_dir), table(spark, tables_dir, "fraud_confirmations"), thresholds)
+
+
 def flag_rate_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily flag rate against the 0.5% to 5% band."""
     return monitors.flag_rate_monitor(captures(spark, tables_dir))

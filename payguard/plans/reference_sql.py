@@ -250,6 +250,18 @@ select cast(least(floor(fraud_probability * 10), 9) as integer) as bucket, count
 from ({JOIN_GROUND_TRUTH}) where is_fraud is not null group by 1
 """
 
+ALERT_THRESHOLD_SWEEP = f"""
+with j as (select c.*, g.is_fraud from score_captures c join ({JOIN_GROUND_TRUTH}) g using (capture_id)
+           qualify row_number() over (partition by c.transaction_id, case when c.transaction_id is null then capture_id end
+                                      order by c.captured_at, capture_id) = 1),
+t as (select k / 100 as threshold from range(50, 100, 5) r(k))
+select threshold, count(capture_id) as alerts, count(is_fraud) as labelled, count(*) filter (where is_fraud) as frauds,
+  count(*) filter (where is_fraud) / nullif(count(is_fraud), 0) as precision,
+  count(*) filter (where is_fraud) / nullif((select count(*) from j where is_fraud), 0) as recall,
+  coalesce(sum(transaction_value) filter (where is_fraud and not isnan(transaction_value)), 0) as fraud_value
+from t left join j on fraud_flag and fraud_probability >= threshold group by threshold
+"""
+
 FLAG_RATE_MONITOR = """
 select make_timestamp(epoch_us(captured_at) - epoch_us(captured_at) % 86400000000) as period_start,
   count(*) as captures, count(*) filter (where fraud_flag) as flagged,
@@ -400,6 +412,7 @@ ORACLES: dict[str, str] = {
     "audit_lines": AUDIT_LINES,
     "capture_retention": CAPTURE_RETENTION,
     "join_ground_truth": JOIN_GROUND_TRUTH,
+    "alert_threshold_sweep": ALERT_THRESHOLD_SWEEP,
     "label_coverage": LABEL_COVERAGE,
     "class_balance": CLASS_BALANCE,
     "roc_auc": ROC_AUC,
