@@ -132,6 +132,12 @@ def test_personal_data_by_pattern_and_context(spark):
     assert [s.match for s in got[8].base] == ["y@z.com", "1.2.3.4", "4111 1111 1111 1111"]
 
 
+def test_addresses_with_parts_of_zero(spark):
+    right = ["10.0.0.1", "0.0.0.0", "001.002.003.000", "127.0.0.1", "255.250.0249.100"]
+    docs = spark.createDataFrame([(1, " ".join([*right, "0256.0.0.1", "0.0.0.300"]))], "doc_id long, text string")
+    assert [s.match for s in personal_data.find_personal_data(docs).first().base] == right
+
+
 def test_benchmark_items_in_long_documents(spark):
     draw = random.Random(2)
     items = [(i, sentence(draw, n)) for i, n in enumerate((3, 5, 12, 40, 90))] + [(7, None), (8, "")]
