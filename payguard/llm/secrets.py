@@ -1,10 +1,11 @@
 """Find secrets and tell live-looking ones from examples that everybody copies.
 
 Patterns find the certain candidates: assignments to names like password, access keys and long hex
-strings. Long mixed tokens are candidates too, but most are harmless. What decides is how widely a
-value is spread: for the hash of every candidate value, the distinct repositories and owners that
-hold it are counted over the whole corpus. A value that several owners hold is an example from a
-manual; one that a single owner holds looks live.
+strings. Long mixed tokens are candidates too, but most are harmless. Two things decide. A value must
+look like a credential, not like a path, a word or a name in code. And it must not be widely spread:
+for the hash of every candidate value, the distinct repositories and owners that hold it are counted
+over the whole corpus. A value that several owners or a great many repositories hold is an example
+from a manual; one that a single owner holds in a few places looks live.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 #: A token of 24 or more characters; it counts only with a capital, a small letter and a digit.
 TOKEN = r"(?:(?<![A-Za-z0-9+/_-])|\G)[A-Za-z0-9+/_-]{24,}+"
-#: A value in the hands of so many owners is an example.
-EXAMPLE_OWNERS = 3
+#: Three numbers between letters, without a separator: names hardly have them.
+SCRAMBLED = r"[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]"
+#: Words, acronyms and numbers, of which names and paths consist. In random values of LONG characters or more they are short on average.
+PIECE, SHORT_PIECE, LONG = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+", 2.75, 16
+#: A value in the hands of so many owners, or in so many repositories, is an example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 20
 
 
 def certain(text: Column) -> Column:
@@ -42,6 +47,21 @@ def value(span: Column) -> Column:
     return F.when(span["kind"] == 0, F.regexp_extract(span["match"], ASSIGN, 2)).otherwise(span["match"])
 
 
+def credible(span: Column) -> Column:
+    """Whether a span's value looks like a credential, not like a path, a word, a number or a name in code.
+
+    Of assigned values without dots, slashes and underscores, those with a letter after a digit count, and
+    any password with a digit, since people choose passwords such as a word and a number.
+    """
+    secret = value(span)
+    random = secret.rlike(SCRAMBLED) | ((F.length(secret) >= LONG) & (F.length(secret) <= SHORT_PIECE * F.regexp_count(secret, F.lit(PIECE))))
+    chosen = ~secret.rlike("[._/]") & (secret.rlike("[0-9][A-Za-z]") | (span["match"].rlike("(?i)^passw") & secret.rlike("[0-9]")))
+    return (
+        F.when(span["kind"] == 0, random | chosen).when(span["kind"] == 1, True)
+        .when(span["kind"] == 2, secret.rlike("[a-f]") & secret.rlike("[0-9]")).otherwise(random)
+    )
+
+
 def ownership(candidates: DataFrame) -> DataFrame:
     """Distinct repositories and owners of each secret (secret, repository, owner).
 
@@ -53,12 +73,13 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return count("owner").join(count("repository").withColumnRenamed("repositorys", "repositories"), "secret")
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
-    """doc_id, base (spans of the certain kinds), added (mixed tokens that one owner holds and that overlap
-    no base span), live and examples (numbers of spans by how widely their values are spread).
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
+    """doc_id, base (spans of the certain kinds), added (mixed tokens that look live and overlap no base span),
+    live (number of spans that look like credentials and aren't widely spread) and examples (number of widely spread ones).
 
-    One row for each row with a doc_id; null and empty texts have no spans. Copies of a secret within
-    an owner leave it live; in the hands of `example_owners` owners it is an example.
+    One row for each row with a doc_id; null and empty texts have no spans. A few copies of a secret within
+    an owner leave it live; with `example_owners` owners or in `example_repositories` repositories it is an example.
     """
     text = F.coalesce("text", F.lit(""))
     found = settled(with_id(docs, F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
@@ -67,12 +88,15 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     held = found.where((F.size("base") > 0) | (F.size("tokens") > 0)).select(
         "doc_id", "text_id", "repository", "owner", F.explode(F.concat("base", apart)).alias("span"))
     held = held.withColumn("secret", F.sha2(value(F.col("span")), 256))
+    example = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
+    live = ~example & credible(F.col("span")) & ((F.col("span.kind") < 3) | (F.col("owners") == 1))
     judged = (
-        held.join(ownership(held), "secret").groupBy("doc_id", "text_id")
+        held.join(ownership(held), "secret").select("doc_id", "text_id", "span", example.alias("example"), live.alias("live"))
+        .groupBy("doc_id", "text_id")
         .agg(
-            F.collect_set(F.when((F.col("span.kind") == 3) & (F.col("owners") == 1), F.col("span"))).alias("added"),
-            F.count_if((F.col("owners") < example_owners) & ((F.col("span.kind") < 3) | (F.col("owners") == 1))).alias("live"),
-            F.count_if(F.col("owners") >= example_owners).alias("examples"),
+            F.collect_set(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span"))).alias("added"),
+            F.count_if("live").alias("live"),
+            F.count_if("example").alias("examples"),
         )
     )
     none = F.array().cast(SPANS)

@@ -123,6 +123,16 @@ def test_secrets_by_ownership(spark):
     assert (got[0].live, got[0].examples) == (0, 1) and got[9].live == 2 and got[10].live == 1
 
 
+def test_only_credentials_remove_a_document(spark):
+    """The credentials are made up."""
+    clean = ["see github.com/Apache/spark/blob/v3 for it", "token = parser.next_token", "secret: required", "org/junit5/jupiter/api/BeforeEach", "api_key = settings.api_key_2", "1" * 30]
+    live = ["password=hunter22", "secret: 'x7Kq2pLm'", "b7Qx/2LmZp9+RtVw4Kd8sHn3", "token = 'k3v9x2m4q8z1'", "0a1b2c3d" * 4]
+    copied = [f"copy {i}: token = 'q8z1k3v9x2m4'" for i in range(25)]
+    docs = spark.createDataFrame([(i, text, "one") for i, text in enumerate(clean + live + copied)], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_live_secrets(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted(clean + copied)
+
+
 def test_personal_data_by_pattern_and_context(spark):
     """The persons and numbers are made up."""
     seeds = [(i, f"hello mobile: +1 (555) 010-44{i:02d} bye") for i in range(5)]
