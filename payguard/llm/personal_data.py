@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers are the seeds. The word before a seed ("mobile:") is a
 lexical pattern; patterns and the identifiers they introduce form a graph. A pattern scores by the share
 of its occurrences in the corpus that introduce personal data, an identifier by its best pattern, and the
-two scores are computed in turn. Identifiers that no pattern of the first kind knows, such as customer
-numbers, are found once a pattern with enough seeds introduces them.
+two scores are computed in turn until they settle. Identifiers that no pattern of the first kind knows,
+such as customer numbers, are found once a pattern that introduces enough personal data introduces them;
+what is found with confidence then counts as personal data for further patterns.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: What may be an identifier if a pattern introduces it: a token with four digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9._+-])(?=[A-Za-z._+-]{0,12}[0-9])[A-Za-z0-9._+-]{5,40}+(?![A-Za-z0-9._+-])"
-#: Distinct seeds that a pattern needs, the score from which an identifier counts, and rounds of scoring.
-SEEDS, CONFIDENT, ROUNDS = 3, 0.5, 3
+#: Distinct seeds or confidently found identifiers that a pattern needs, and the score from which an identifier counts.
+SEEDS, CONFIDENT = 3, 0.5
+#: Scores have settled when none rises by more.
+SETTLED = 1e-9
 
 
 def digits(match: Column) -> Column:
@@ -58,25 +61,38 @@ def before(text: Column, span: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(lead), r"([^\x20\x09-\x0D]{1,50})[\x20\x09-\x0D]*$", 1), F.lit(""))
 
 
-def scored_identifiers(uses: DataFrame, occurrences: DataFrame, seeds: int = SEEDS, rounds: int = ROUNDS) -> DataFrame:
+def scored_identifiers(uses: DataFrame, occurrences: DataFrame, seeds: int = SEEDS, confident: float = CONFIDENT) -> DataFrame:
     """value and score of every identifier that isn't a seed.
 
     uses (pattern, value, seed) has a row for each identifier in a text, occurrences (pattern, total) the
     number of times each pattern's word occurs. Repeats are summed before the graph is joined, so a
     frequent value or pattern is one row a task.
+
+    Scores only rise, to the smallest ones that agree with each other. The identifiers whose best pattern is
+    the one at hand score as it does, so its trust t solves total * t = given + own * t at once, where given
+    comes from the seeds and from better patterns. Hence the rounds follow the chains from pattern to
+    pattern, however small the share of seeds.
     """
     edges = settled(uses.where(F.col("pattern").isNotNull()).groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")).join(occurrences, "pattern"))
     values = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(
-            F.least(F.sum(F.col("n") * F.col("score")) / F.max("total"), F.lit(1.0)).alias("trust"), F.count_if("seed").alias("seeds"))
-        values = edges.join(patterns.where(F.col("seeds") >= seeds), "pattern", "left").groupBy("value").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.coalesce(F.max("trust"), F.lit(0.0))).alias("score"))
-        values = settled(values)
+    patterns = edges.select("pattern", F.lit(0.0).alias("trust")).distinct()
+    better = F.col("seed") | (F.col("score") > F.col("trust"))
+    rest = F.col("total") - F.col("own")
+    trust = F.when((F.col("members") < seeds) | (F.col("given") == 0), 0.0).when(F.col("given") >= rest, 1.0).otherwise(F.col("given") / rest)
+    rising = True
+    while rising:
+        patterns = settled(
+            edges.join(values, "value").join(patterns, "pattern").groupBy("pattern").agg(
+                F.max("trust").alias("last"), F.max("total").alias("total"), F.count_if(F.col("score") >= confident).alias("members"),
+                F.sum(F.when(better, F.col("n") * F.col("score")).otherwise(0.0)).alias("given"), F.sum(F.when(better, 0).otherwise(F.col("n"))).alias("own"))
+            .select("pattern", "last", F.greatest("last", trust).alias("trust")))
+        rising = not patterns.where(F.col("trust") > F.col("last") + SETTLED).isEmpty()
+        patterns = patterns.select("pattern", "trust")
+        values = settled(edges.join(patterns, "pattern").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(F.max("trust")).alias("score")))
     return values.join(edges.where("seed").select("value").distinct(), "value", "left_anti")
 
 
-def find_personal_data(docs: DataFrame, seeds: int = SEEDS, confident: float = CONFIDENT, rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, seeds: int = SEEDS, confident: float = CONFIDENT) -> DataFrame:
     """doc_id, base (spans found by pattern) and added (spans of identifiers found by context).
 
     One row for each row with a doc_id; null and empty texts have no spans.
@@ -90,12 +106,13 @@ def find_personal_data(docs: DataFrame, seeds: int = SEEDS, confident: float = C
     found = settled(found.select("doc_id", "text_id", "base", uses.alias("uses")))
     each = found.select("doc_id", "text_id", F.explode("uses").alias("use")).select(
         "doc_id", "text_id", "use.span", "use.pattern", F.sha2(F.col("use.span.match"), 256).alias("value"), (F.col("use.span.kind") < 4).alias("seed"))
-    patterns = broadcast_if_small(each.where("seed").select("pattern").distinct())
+    able = each.select("pattern", "value").distinct().groupBy("pattern").count().where(F.col("count") >= seeds)
+    patterns = broadcast_if_small(settled(able.select("pattern")))
     total = (
         docs.select(F.explode(words(F.col("text"))).alias("pattern"))
         .join(patterns, "pattern").groupBy("pattern").agg(F.count("*").alias("total"))
     )
-    known = broadcast_if_small(scored_identifiers(each, total, seeds, rounds).where(F.col("score") >= confident).select("value"))
+    known = broadcast_if_small(scored_identifiers(each, total, seeds, confident).where(F.col("score") >= confident).select("value"))
     added = each.where(~F.col("seed")).join(known, "value").groupBy("doc_id", "text_id").agg(F.collect_set("span").alias("added"))
     return found.join(added, ["doc_id", "text_id"], "left").select("doc_id", "base", F.coalesce("added", F.array().cast(SPANS)).alias("added"))
 

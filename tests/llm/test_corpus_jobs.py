@@ -142,6 +142,16 @@ def test_personal_data_by_pattern_and_context(spark):
     assert [s.match for s in got[8].base] == ["y@z.com", "1.2.3.4", "4111 1111 1111 1111"]
 
 
+def test_identifiers_are_scored_until_nothing_changes(spark):
+    """The numbers are made up. Words introduce 20 phone and 80 customer numbers, those customers alone, and mostly other words."""
+    customers = [f"77{i:04d}" for i in range(80)]
+    texts = [f"reach: +1 555 010 44{i:02d}" for i in range(20)] + [f"reach: {c}" for c in customers]
+    texts += [f"account {c}" for c in customers[:9]] + ["account 880001"] + [f"the {c}" for c in customers[:5]] + ["the 990001"] + ["the end"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {s.match for r in personal_data.find_personal_data(docs).collect() for s in r.added}
+    assert found == {*customers, "880001"}
+
+
 def test_addresses_with_parts_of_zero(spark):
     right = ["10.0.0.1", "0.0.0.0", "001.002.003.000", "127.0.0.1", "255.250.0249.100"]
     docs = spark.createDataFrame([(1, " ".join([*right, "0256.0.0.1", "0.0.0.300"]))], "doc_id long, text string")
