@@ -167,6 +167,15 @@ def test_benchmark_items_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (4, 4), (20, 0), (21, 3)}
 
 
+def test_short_benchmark_items_in_long_documents(spark):
+    draw = random.Random(6)
+    items = [(1, "Paris"), (2, "forty two"), (3, "the answer is\nno"), (4, "the answer is yes")]
+    docs = [(10, "Paris"), (11, "so forty  two it is"), (12, "forty or two"), (13, "the answer is NO , in Paris"), (14, "two")]
+    docs = spark.createDataFrame([(i, f"{sentence(draw, 60)} {text} {sentence(draw, 60)}") for i, text in docs] + [(15, "forty two")], "doc_id long, text string")
+    found = decontaminate.contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.n_runs, r.n_found) for r in found.collect()) == [(10, 1, 1, 1), (11, 2, 1, 1), (13, 1, 1, 1), (13, 3, 1, 1), (15, 2, 1, 1)]
+
+
 def test_fingerprints_grade_edits(spark):
     draw = random.Random(3)
     words = [draw.choice("bcdfgklmnprst") + draw.choice("aeiou") + draw.choice("bcdfgklmnprst") + draw.choice("aeiou") for _ in range(900)]
