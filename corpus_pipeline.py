@@ -30,8 +30,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without words of any language, and mixtures without a main one."""
-    found = identify(with_id(docs, "text"), *learn(docs), "doc_id")
+    """Drops documents without words of any language, and mixtures without a main one.
+
+    Languages are learned from the documents that have a lang. If there are none, every document with letters stays.
+    """
+    langs, likelihoods = learn(docs)
+    if not langs:
+        return without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = identify(with_id(docs, "text"), langs, likelihoods, "doc_id")
     return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MAIN_LANGUAGE)))
 
 

@@ -216,6 +216,12 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in quality.scored(stats, quality.fit(stats.limit(0)), "doc_id").collect()} == {0.5}
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None), (5, "", None), (None, "no id", None)], "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 2, None}
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, docs, rows, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, rows[3][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
