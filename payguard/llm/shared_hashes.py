@@ -28,8 +28,10 @@ def _long(short: bytes, width: int) -> np.ndarray:
 
 
 def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    order = np.argsort(docs, kind="stable")
+    order = np.lexsort((hashes, docs))
     docs, hashes = docs[order], hashes[order]
+    new = np.append(True, (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1])) if len(docs) else np.zeros(0, bool)
+    docs, hashes = docs[new], hashes[new]
     starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
     ends = np.append(starts[1:], len(docs))
     return pd.DataFrame({"doc_id": docs[starts], "shared": [hashes[a:b].tobytes() for a, b in zip(starts, ends)]})
