@@ -16,6 +16,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """df as a table at path, which is written unless an earlier run finished doing so."""
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered transactions, one row per transaction_id (first arrival).
 
@@ -28,10 +37,7 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
     state = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
     out = f"{work_dir(spark, 'clean_transactions', source)}/{hashlib.sha1(repr(state).encode()).hexdigest()[:12]}"
-    done = hadoop.Path(f"{out}/_SUCCESS")
-    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
-        ingest_transactions(read_table(spark, tables_dir, "payment_events")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return written_once(ingest_transactions(read_table(spark, tables_dir, "payment_events")), out)
 
 
 def captures(spark: SparkSession, tables_dir: str) -> DataFrame:

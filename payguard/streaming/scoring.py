@@ -85,13 +85,16 @@ def start_scoring_stream(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    history: tuple[DataFrame, DataFrame] | None = None,
 ):
     """Start the scoring stream; returns the StreamingQuery.
 
+    With ``history`` it starts from replayed state instead of none.
+
     ``trigger`` defaults to a 60-second processing-time trigger, the
     checkpoint interval; pass ``{"availableNow": True}`` to drain the input.
     """
-    return start(keyed_activity_and_demographics(transactions, changes), batch_writer(model, out_dir), checkpoint, trigger)
+    return start(keyed_activity_and_demographics(transactions, changes, history), batch_writer(model, out_dir), checkpoint, trigger)
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,10 +104,10 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_keyed_stream(
     spark: SparkSession, transactions: DataFrame, changes: DataFrame, out_dir: str, checkpoint: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, history: tuple[DataFrame, DataFrame] | None = None,
 ):
     """Stream only the keyed state's output (activity and demographics) to Parquet."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/keyed/batch={batch_id}")
 
-    return start(keyed_activity_and_demographics(transactions, changes), write, checkpoint, trigger)
+    return start(keyed_activity_and_demographics(transactions, changes, history), write, checkpoint, trigger)

@@ -49,17 +49,39 @@ _TRANSACTION_FIELDS = [field.split()[0] for field in TRANSACTION.split(", ")]
 _OUTPUT_FIELDS = [field.split()[0] for field in OUTPUT.split(", ")]
 
 
-def first_copies(transactions: DataFrame) -> DataFrame:
-    """The first copy of each transaction_id to arrive, however late the others come."""
+def earliest(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """The first of a transaction's copies to arrive."""
+    copies = pd.concat(list(frames))
+    if len(copies) > 1:
+        order = copies["sequence_number"].fillna("")
+        copies = copies.assign(size=order.str.len(), order=order).sort_values(["effect_us", "size", "order"])
+    return copies[_TRANSACTION_FIELDS].head(1)
+
+
+class FirstCopies(StatefulProcessor):
+    """Passes on the first copy of a transaction, unless its id was known from the start."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        self.seen.update((True,))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if not self.seen.exists():
+            self.seen.update((True,))
+            yield earliest(rows)
+
+    def close(self) -> None:
+        pass
+
+
+def first_copies(transactions: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """The first copy of each transaction_id to arrive, however late the others come; none of the ids in `seen`."""
     def first(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        state.update((True,))
-        copies = pd.concat(list(frames))
-        if len(copies) > 1:
-            order = copies["sequence_number"].fillna("")
-            copies = copies.assign(size=order.str.len(), order=order).sort_values(["effect_us", "size", "order"])
-        yield copies[_TRANSACTION_FIELDS].head(1)
+        if not state.exists:
+            state.update((True,))
+            yield earliest(frames)
 
     effect = F.coalesce(F.unix_micros("ingested_at"), F.lit(NO_TIME)).alias("effect_us")
     text = lambda column, name: column.cast("string").alias(name)
@@ -67,6 +89,9 @@ def first_copies(transactions: DataFrame) -> DataFrame:
         text(F.col("transaction_id"), "transaction_id"), "customer_id", effect, "sequence_number",
         text(F.unix_micros("event_created_at_ts"), "event_us"), text(F.col("transaction_value"), "transaction_value"), "channel_type",
     )
+    if seen is not None:
+        known = seen.select(F.col("transaction_id").cast("string").alias("transaction_id")).groupBy("transaction_id")
+        return rows.groupBy("transaction_id").transformWithStateInPandas(FirstCopies(), TRANSACTION, "Append", "None", known)
     return rows.groupBy("transaction_id").applyInPandasWithState(first, TRANSACTION, "seen boolean", "append", "NoTimeout")
 
 
@@ -94,6 +119,13 @@ class Activity:
             totals[:] = totals[0] + 1, totals[1] + known, totals[2] + amount
             self.changed.add((level, time // span))
 
+    def merge(self, level: int, at: int, more: dict[str, list]) -> None:
+        """Adds totals of the parts of one entry."""
+        entry = self.entry(level, at)
+        for part, totals in more.items():
+            entry[int(part)] = [a + b for a, b in zip(entry.get(int(part), [0, 0, 0]), totals)]
+        self.changed.add((level, at))
+
     def total(self, start: int, end: int, level: int = 0) -> list:
         """Totals of the transactions with start <= time < end."""
         span, part = SPANS[level], SPANS[level + 1]
@@ -126,6 +158,18 @@ class CustomerState(StatefulProcessor):
         self.changes = handle.getListState("changes", f"effect_us long, {CHANGE}")
         self.activity = handle.getMapState("activity", "level int, at long", "totals string")
 
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        """Takes over a customer's rows of a state table (see ``replay``)."""
+        activity, rows = Activity(self.activity), initialState.astype(object)
+        for row in rows.where(rows.notna(), None).itertuples(index=False):
+            if row.totals is not None:
+                activity.merge(int(row.level), int(row.at), json.loads(row.totals))
+            elif row.event_us is not None:
+                activity.add(int(row.event_us), float(row.transaction_value))
+            else:
+                self.changes.appendList([(int(row.effect_us), *(getattr(row, field) for field in _CHANGE_FIELDS))])
+        activity.save()
+
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         events = pd.concat(list(rows), ignore_index=True).astype(object)
         events = events.where(events.notna(), None)
@@ -153,17 +197,23 @@ class CustomerState(StatefulProcessor):
         pass
 
 
-def keyed_activity_and_demographics(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per distinct transaction_id with its rolling activity and demographics at arrival."""
+def keyed_activity_and_demographics(transactions: DataFrame, changes: DataFrame, history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """One row per distinct transaction_id with its rolling activity and demographics at arrival.
+
+    ``history`` holds the transaction_ids already processed and a state table (see ``replay``), which the
+    first micro-batch loads.
+    """
+    seen, state = history or (None, None)
     empty = lambda fields: [F.lit(None).cast("string").alias(field) for field in fields]
     spread = F.when(F.col("customer_id").isNull(), F.pmod(F.xxhash64("transaction_id"), F.lit(SPREAD))).otherwise(0).alias("spread")
-    tx = first_copies(transactions).select("*", *empty(_CHANGE_FIELDS), F.lit(False).alias("is_change"), spread)
+    tx = first_copies(transactions, seen).select("*", *empty(_CHANGE_FIELDS), F.lit(False).alias("is_change"), spread)
     ch = changes.where("customer_id is not null and updated_at is not null").select(
         "customer_id", F.unix_micros("updated_at").alias("effect_us"), *DEMOGRAPHIC_FIELDS, F.col("seq").cast("string").alias("seq"),
         *empty(["transaction_id", "sequence_number", "event_us", "transaction_value", "channel_type"]),
         F.lit(True).alias("is_change"), F.lit(0).cast("long").alias("spread"),
     )
-    keyed = tx.unionByName(ch).groupBy("customer_id", "spread").transformWithStateInPandas(CustomerState(), OUTPUT, "Append", "None")
+    initial = state.withColumn("spread", F.lit(0).cast("long")).groupBy("customer_id", "spread") if state is not None else None
+    keyed = tx.unionByName(ch).groupBy("customer_id", "spread").transformWithStateInPandas(CustomerState(), OUTPUT, "Append", "None", initial)
     return keyed.select(
         F.col("transaction_id").cast("long").alias("transaction_id"),
         "customer_id",

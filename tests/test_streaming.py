@@ -115,3 +115,41 @@ def test_batch_that_fails_after_writing_is_replayed(spark):
     start_keyed_stream(spark, tx, ch, f"{base}/out", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
     rows = _rows(spark.read.parquet(f"{base}/out/keyed"), ["transaction_id", "tx_count_30d"])
     assert rows == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (6, 5), (7, None), (8, None)]
+
+
+def test_stream_from_replayed_state_continues(spark):
+    """Made-up payments: late rows, copies of history, huge, infinite and missing values, and changes around the cutover."""
+    day, seq = dt.timedelta(days=1), 10**55
+    plan = [
+        (1, "a", 0, 0, 1.0), (2, "a", 0.5, 3, 0.015), (3, "a", 20, 20, 1e33), (4, "b", 25, 25, float("inf")), (5, "a", 29, 29, float("nan")), (6, None, 29, 29, 2.0),
+        (2, "a", 0.5, 31, 0.015), (7, "a", 28.9, 32, 4.0), (8, "b", 33, 33, None), (9, "a", 21, 41, 8.0), (10, "c", 42, 42, 16.0), (7, "a", 28.9, 43, 4.0), (11, "a", 50, 50, -0.5),
+    ]
+    events = [(i, c, T0 + t * day, v, "ONLINE", 1, str(seq + k), T0 + a * day) for k, (i, c, t, a, v) in enumerate(plan)]
+    changes = [(c, str(20 + k), "male", "1", "FREE", "5", "LOW", T0 + t * day, k) for k, (c, t) in enumerate([("a", 0), ("a", 2), ("b", 30), ("a", 32.5), ("c", 60)])]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tx, ch = spark.createDataFrame(events, PAYMENT_EVENTS), spark.createDataFrame(changes, PROFILE_CHANGES)
+    from payguard.streaming.replay import state_table
+    from payguard.streaming.scoring import start_keyed_stream
+
+    past, old = tx.where(tx.ingested_at <= T0 + 30 * day), ch.where(ch.updated_at <= T0 + 30 * day)
+    runs = {"whole": (tx, ch, None), "later": (tx.exceptAll(past), ch.exceptAll(old), (past.select("transaction_id"), state_table(past, old)))}
+    found = {}
+    for name, (payments, profiles, history) in runs.items():
+        payments.coalesce(1).write.parquet(f"{folder}/{name}/tx")
+        profiles.coalesce(1).write.parquet(f"{folder}/{name}/ch")
+        sources = [spark.readStream.schema(s).parquet(f"{folder}/{name}/{n}") for n, s in (("tx", PAYMENT_EVENTS), ("ch", PROFILE_CHANGES))]
+        start_keyed_stream(spark, *sources, f"{folder}/{name}/out", f"{folder}/{name}/checkpoint", {"availableNow": True}, history).awaitTermination()
+        found[name] = {r.transaction_id: str(r) for r in spark.read.parquet(f"{folder}/{name}/out/keyed").collect()}
+    assert set(found["later"]) == {7, 8, 9, 10, 11}
+    assert found["later"] == {i: row for i, row in found["whole"].items() if i >= 7}
+
+
+def test_scoring_from_replayed_state_equals_an_uninterrupted_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    later = streams.stream_replay_state_start(spark, folder, days=14)
+    payments = activity.transactions(spark, folder)
+    cut = payments.agg({"ingested_at": "min"}).first()[0] + dt.timedelta(days=30)
+    arrived = payments.where(payments.ingested_at > cut).select("transaction_id")
+    whole = streams.stream_score_transactions(spark, folder).join(arrived, "transaction_id", "left_semi")
+    assert later.count() == whole.count() > 0
+    assert later.exceptAll(whole).count() == 0
