@@ -207,7 +207,8 @@ def _tree_expr(tree: dict, node_id: int, features: dict[str, Column], depth: int
     if node.threshold is not None:
         test = f < F.lit(float(node.threshold))
     else:
-        test = f.isin([float(c) for c in node.categories]) if node.categories else F.lit(False)
+        # Null for a missing value, also where no code is listed.
+        test = f.isin([float(c) for c in node.categories]) if node.categories else F.when(f.isNotNull(), F.lit(False))
     yes = _tree_expr(tree, node.yes, features, depth + 1)
     no = _tree_expr(tree, node.no, features, depth + 1)
     if node.missing == node.yes:

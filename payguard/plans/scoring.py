@@ -12,12 +12,14 @@ from payguard.operators import enrichment as enr
 from payguard.operators import requests as req
 from payguard.operators import scoring as sc
 from payguard.operators.model_store import save_model as store_model
-from payguard.operators.model_store import free_name, seed_store
+from payguard.operators.model_store import activate, exists, free_name, read_store, seed_store
 from payguard.plans.common import captures, table, transactions
 from payguard.sources.captures import archive_captures
 from payguard.sources.ingest import ingest_transactions, write_table
 from payguard.sources.tables import table_path
 
+#: Names the model store that all scoring jobs read.
+STORE_SETTING = "spark.payguard.model.store"
 SCORED_COLUMNS = [
     "transaction_id",
     "customer_id",
@@ -37,15 +39,26 @@ SCORED_COLUMNS = [
 ]
 
 
+def model_store(spark: SparkSession, tables_dir: str) -> str:
+    """The folder where versions are stored: ``spark.payguard.model.store``, else one in the work folder."""
+    return spark.conf.get(STORE_SETTING, None) or work_dir(spark, "model_store", table_path(tables_dir, "model_nodes"))
+
+
+def served_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(nodes, versions) that scoring uses: those of the store that ``spark.payguard.model.store`` names, else the given tables."""
+    store = spark.conf.get(STORE_SETTING, None)
+    if store and exists(spark, store):
+        return read_store(spark, store)
+    return table(spark, tables_dir, "model_nodes"), table(spark, tables_dir, "model_versions")
+
+
 def _model(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> sc.TreeModel:
-    nodes = table(spark, tables_dir, "model_nodes")
-    versions = table(spark, tables_dir, "model_versions")
-    return sc.read_model(nodes, versions, model_version)
+    return sc.read_model(*served_models(spark, tables_dir), model_version)
 
 
 def load_model(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> DataFrame:
     """Checked node rows of one version (default: the active one) with its settings."""
-    return sc.load_model(table(spark, tables_dir, "model_nodes"), table(spark, tables_dir, "model_versions"), model_version)
+    return sc.load_model(*served_models(spark, tables_dir), model_version)
 
 
 def score_transactions(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> DataFrame:
@@ -190,9 +203,32 @@ def save_model(
     nodes = table(spark, tables_dir, "model_nodes")
     versions = table(spark, tables_dir, "model_versions")
     source = sc.resolve_version(versions, source_version)
-    store = work_dir(spark, "model_store", table_path(tables_dir, "model_nodes"))
+    store = model_store(spark, tables_dir)
     seed_store(spark, nodes, versions, store)
     new_version = new_version or free_name(spark, store, f"{source}-copy")
     settings = sc.model_settings(versions, source).first()
     rows = nodes.where(F.col("model_version") == source).dropDuplicates(["model_version", "tree_id", "node_id"])
     return store_model(spark, rows, new_version, settings["base_margin"], settings["flag_threshold"], store)
+
+
+def rollback_model(spark: SparkSession, tables_dir: str, withdrawn: str | None = None, target: str | None = None) -> DataFrame:
+    """Make an older version active again, and rescore every capture that the withdrawn version served.
+
+    By default the given registry's active version is withdrawn for the retired one deployed last. The target is
+    checked first; if it isn't stored or is malformed, the job fails and changes nothing. Stored versions are kept,
+    so that rolling back again restores the former scores. ``change`` says whether the target raises or clears a flag.
+    """
+    versions = table(spark, tables_dir, "model_versions")
+    if withdrawn is None or target is None:
+        active, older = default_comparison(versions)
+        withdrawn, target = withdrawn or active, target or older
+    store = model_store(spark, tables_dir)
+    seed_store(spark, table(spark, tables_dir, "model_nodes"), versions, store)
+    activate(spark, store, target)
+    model = sc.read_model(*read_store(spark, store), target)
+    served = captures(spark, tables_dir).where(F.col("model_version") == withdrawn)
+    old = served.select("*", F.col("fraud_probability").alias("old_probability"), F.col("fraud_flag").alias("old_flag"))
+    keep = ["capture_id", "old_probability", "old_flag"]
+    scored = sc.flag(sc.score(req.encode_features(old, keep), model, keep), model.flag_threshold)
+    change = F.when(F.col("fraud_flag") & ~F.col("old_flag"), "raised").when(~F.col("fraud_flag") & F.col("old_flag"), "cleared").otherwise("none")
+    return scored.select(*keep, F.col("fraud_probability").alias("new_probability"), F.col("fraud_flag").alias("new_flag"), change.alias("change"), "model_version")

@@ -10,19 +10,26 @@ from payguard.operators import labels, training
 from payguard.operators import requests as req
 from payguard.operators import scoring as sc
 from payguard.operators.distribution import auc
-from payguard.operators.model_store import read_store, save_model, seed_store
+from payguard.operators.model_store import free_name, read_store, save_model, seed_store
 from payguard.plans.common import captures, table
+from payguard.plans.scoring import model_store
 from payguard.sources.tables import table_path
 
 
 def train_model(
-    spark: SparkSession, tables_dir: str, model_version: str = "gbt-trained", n_trees: int = 200, seed: int = 42
+    spark: SparkSession, tables_dir: str, model_version: str | None = None, n_trees: int = 200, seed: int = 42
 ) -> DataFrame:
     """Train, report held-out AUC and store the model as ``model_version``.
 
-    The store is seeded from the given tables on each run, so a rerun
-    produces the same version afresh instead of colliding with itself.
+    A name that is taken is refused before anything is fitted. Without one, the model gets the first free
+    name from gbt-trained on, so that each run adds a version.
     """
+    store = model_store(spark, tables_dir)
+    seed_store(spark, table(spark, tables_dir, "model_nodes"), table(spark, tables_dir, "model_versions"), store)
+    free = free_name(spark, store, model_version or "gbt-trained")
+    if model_version not in (None, free):
+        raise sc.ModelError(f"model version {model_version!r} already exists")
+    model_version = free
     caps = captures(spark, tables_dir)
     conf = table(spark, tables_dir, "fraud_confirmations")
     lab = labels.join_ground_truth(caps, conf)
@@ -35,10 +42,9 @@ def train_model(
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     weight = labels.class_weights(split)
-    fitted = training.fit_gbt(train, weight, n_trees=n_trees, seed=seed)
-    nodes = training.export_nodes(spark, fitted, model_version, f"{base}/mllib")
-    store = f"{base}/store"
-    seed_store(spark, table(spark, tables_dir, "model_nodes"), table(spark, tables_dir, "model_versions"), store)
+    codes = training.categories(train)
+    fitted = training.fit_gbt(train, weight, codes, n_trees=n_trees, seed=seed)
+    nodes = training.export_nodes(spark, fitted, codes, model_version, f"{base}/mllib")
     save_model(spark, nodes, model_version, 0.0, 0.5, store)
     stored_nodes, stored_versions = read_store(spark, store)
     model = sc.read_model(stored_nodes, stored_versions, model_version)
