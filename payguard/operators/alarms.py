@@ -77,39 +77,44 @@ def volume_drop_alarm(requests: DataFrame, floor: int, width_us: int = 5 * MINUT
     )
 
 
+def _running_total(minutes: DataFrame, column: str, name: str) -> DataFrame:
+    """minutes with the total of ``column`` over all minutes up to each one.
+
+    Minutes are ordered within their day. Earlier days come in through one row for each day.
+    """
+    day = F.floor(F.col("minute") / F.lit(DAY_US))
+    days = minutes.groupBy(day.alias("_day")).agg(F.sum(column).alias("_total"))
+    earlier = days.select("_day", F.sum("_total").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = F.sum(column).over(Window.partitionBy("_day").orderBy("minute"))
+    return minutes.withColumn("_day", day).join(earlier, "_day").withColumn(name, F.coalesce("_before", F.lit(0)) + within).drop("_day", "_before")
+
+
 def dead_letter_alarm(routed: DataFrame, retention_days: int = 14) -> DataFrame:
     """Runs of minutes during which the dead-letter queue held a message.
 
     A dead letter enters at its last attempt and leaves ``retention_days``
-    later. Runs are merged from the messages' minute spans; the depth sweep
-    orders the enter and leave events of dead letters only.
+    later. Changes of depth are ordered within their minute; after that only
+    one row for each minute with a change is left. Depth is constant between such minutes, so a run
+    goes on until a minute begins or ends with an empty queue.
     """
-    dl = routed.where(F.col("status") == "dead_letter").select(
-        F.unix_micros("last_attempt_at").alias("_in"),
-        (F.unix_micros("last_attempt_at") + F.lit(retention_days * DAY_US)).alias("_out"),
-    )
-    first_min = F.col("_in") - F.pmod(F.col("_in"), F.lit(MINUTE_US))
-    last_min = (F.col("_out") - 1) - F.pmod(F.col("_out") - 1, F.lit(MINUTE_US))
-    spans = dl.select(first_min.alias("_s"), (last_min + F.lit(MINUTE_US)).alias("_e"))
-    order = Window.orderBy("_s", "_e")
-    runs = (
-        spans.withColumn("_reach", F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("_s") > F.col("_reach")), 1).otherwise(0))
-        .withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("_run")
-        .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"))
-    )
-    events = dl.select(F.col("_in").alias("_t"), F.lit(1).alias("_d")).unionByName(
-        dl.select(F.col("_out").alias("_t"), F.lit(-1).alias("_d"))
-    )
-    at = events.groupBy("_t").agg(F.sum("_d").alias("_d"))
-    depth = at.withColumn("_depth", F.sum("_d").over(Window.orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)))
-    joined = runs.join(depth, (depth["_t"] >= runs["_s"]) & (depth["_t"] < runs["_e"]), "left")
-    return joined.groupBy(runs["_run"], runs["_s"], runs["_e"]).agg(F.max("_depth").alias("max_depth")).select(
-        F.timestamp_micros(runs["_s"]).alias("alarm_start"),
-        F.timestamp_micros(runs["_e"]).alias("alarm_end"),
-        F.col("max_depth").cast("bigint").alias("max_depth"),
-    )
+    dead = routed.where(F.col("status") == "dead_letter").select(F.unix_micros("last_attempt_at").alias("at"))
+    leaving = (F.col("at") + F.lit(retention_days * DAY_US)).alias("at")
+    changes = dead.select(F.inline(F.array(F.struct("at", F.lit(1).alias("change")), F.struct(leaving, F.lit(-1).alias("change")))))
+    minute = F.col("at") - F.pmod("at", F.lit(MINUTE_US))
+    instants = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("minute", minute)
+    instants = instants.withColumn("depth", F.sum("change").over(Window.partitionBy("minute").orderBy("at")))
+    # The depth before the first change counts only if the minute doesn't begin with that change.
+    peak = F.greatest(F.max("depth"), F.when(F.min("at") > F.col("minute"), 0))
+    minutes = instants.groupBy("minute").agg(F.sum("change").alias("change"), peak.alias("peak"))
+    minutes = _running_total(minutes, "change", "after").select(
+        "minute", (F.col("after") - F.col("change")).alias("before"), (F.col("after") - F.col("change") + F.col("peak")).alias("depth"))
+    previous = minutes.select((F.col("minute") + MINUTE_US).alias("minute"), (F.col("depth") > 0).alias("adjacent"))
+    begins = (F.col("depth") > 0) & (F.col("before") == 0) & ~F.coalesce("adjacent", F.lit(False))
+    minutes = minutes.join(previous, "minute", "left").withColumn("begins", begins.cast("int"))
+    end = F.when(F.col("depth") > 0, F.col("minute") + MINUTE_US).otherwise(F.col("minute"))
+    return _running_total(minutes, "begins", "run").groupBy("run").agg(
+        F.timestamp_micros(F.min("minute")).alias("alarm_start"), F.timestamp_micros(F.max(end)).alias("alarm_end"), F.max("depth").cast("bigint").alias("max_depth")
+    ).drop("run")
 
 
 def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from payguard.config import DEFAULT_ALERT_THRESHOLD
+from payguard.config import DEFAULT_ALERT_THRESHOLD, work_dir
 from payguard.operators import alerts as ops
 from payguard.operators import alarms
 from payguard.plans.common import table
+from payguard.sources.tables import table_path
 
 
 def triage_alert_messages(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
@@ -31,14 +31,15 @@ def accept_all(message: str, key: str | None) -> int:
     return 200
 
 
-def deliver_alerts(spark: SparkSession, tables_dir: str, sender=accept_all) -> DataFrame:
-    """Outcome of every queue record after sending the sendable ones."""
-    return ops.deliver_alerts(table(spark, tables_dir, "alert_queue"), sender)
+def deliver_alerts(spark: SparkSession, tables_dir: str, sender=accept_all, log: str | None = None) -> DataFrame:
+    """Outcome of every queue record after sending the sendable ones that the delivery log doesn't have yet."""
+    log = log or work_dir(spark, "alert_outcomes", table_path(tables_dir, "alert_queue"))
+    return ops.deliver_alerts(table(spark, tables_dir, "alert_queue"), sender, log)
 
 
-def failed_message_ids(outcomes: DataFrame) -> DataFrame:
-    """Message ids to report back for redelivery."""
-    return outcomes.where(F.col("outcome") == "failed").select("message_id").distinct()
+def alert_delivery_outcomes_by_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retry history of every alert message."""
+    return ops.delivery_history(table(spark, tables_dir, "alert_queue"), table(spark, tables_dir, "alert_deliveries"))
 
 
 def route_dead_letters(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -1,8 +1,14 @@
 """Alert triage outcomes, field formatting and delivery outcomes."""
 
+import datetime
 import json
+import random
+import tempfile
 
-from payguard.operators import alerts
+import pytest
+from pyspark.sql import functions as F
+
+from payguard.operators import alarms, alerts
 
 QUEUE = "message_id string, body string, sent_at timestamp, received_at timestamp, receive_count int"
 
@@ -46,16 +52,76 @@ def test_fields_and_message(spark):
     assert parsed["attachments"][0]["color"] == "danger" and len(parsed["attachments"][0]["fields"]) == 7
 
 
-def test_delivery_isolates_failures(spark):
-    # Made-up bodies; the sender fails for one transaction only.
+def test_numbers_print_as_written(spark):
+    # Made-up ages, as JSON texts, and how they are shown.
+    shown = {"35": "35", "35.0": "35.0", "12345678901234567890": "12345678901234567890", "3.50": "3.5", "-0": "0", "4e1": "40.0", "true": "True", '"035"': "035"}
+    bodies = ['{"fraud_probability": 0.9, "age": 1, "age": %s}' % age for age in shown]
+    rows = alerts.format_alert_fields(_queue(spark, bodies)).collect()
+    assert [r.fields[1].value for r in rows] == list(shown.values())
+
+
+@pytest.fixture
+def log():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def test_delivery_sends_once_and_isolates_failures(spark, log):
+    # Made-up bodies; the sender fails for one transaction only and notes every call.
     bodies = [json.dumps({"fraud_probability": 0.9, "transaction_id": i}) for i in range(1, 13)] + ['{"fraud_probability": 0.1}']
     q = _queue(spark, bodies)
+    calls = f"{log}/calls"
 
     def sender(message, key):
+        with open(calls, "a") as file:
+            file.write(f"{key}\n")
         if key == "5":
             raise RuntimeError("post failed")
         return 500 if key == "6" else 200
 
-    out = {r["message_id"]: r["outcome"] for r in alerts.deliver_alerts(q, sender).collect()}
-    assert out["m4"] == "failed" and out["m5"] == "failed" and out["m12"] == "skipped"
+    outcomes = alerts.deliver_alerts(q.union(q.limit(1)), sender, f"{log}/outcomes")
+    rows = outcomes.collect()
+    out = {r["message_id"]: r["outcome"] for r in rows}
+    assert len(rows) == 14 and out["m4"] == "failed" and out["m5"] == "failed" and out["m12"] == "skipped"
     assert sum(v == "sent" for v in out.values()) == 10
+    assert {r[0] for r in alerts.failed_message_ids(outcomes).collect()} == {"m4", "m5"}
+
+    # A failed message comes back as a new receipt; nothing else is sent again.
+    again = q.where("message_id = 'm4'").withColumn("receive_count", F.lit(2))
+    assert alerts.deliver_alerts(q.union(again), sender, f"{log}/outcomes").count() == 14
+    assert sorted(open(calls).read().split(), key=int) == sorted([*map(str, range(1, 13)), "5"], key=int)
+
+
+def test_history_of_attempts(spark):
+    at = lambda minute: datetime.datetime(2024, 1, 1, 0, minute)
+    # Made-up receipts and log lines.
+    send, skip = '{"fraud_probability": 0.9}', '{"fraud_probability": 0.1}'
+    queue = spark.createDataFrame([("a", send, None, at(1), 1), ("a", send, None, at(5), 2), ("a", send, None, at(4), 2), ("b", skip, None, at(1), 1),
+                                   ("b", "{", None, at(2), 2), ("c", send, None, at(1), 3), (None, send, None, at(1), 1), ("unknown", send, None, at(1), 1)], QUEUE)
+    lines = [("a", 1, at(2), 500), ("a", 1, at(2), 404), ("a", 1, at(2), None), ("a", 2, at(6), 200), ("a", 2, at(7), 500), ("d", 4, at(3), None)]
+    log = spark.createDataFrame(lines + lines[:3], "message_id string, attempt int, attempted_at timestamp, http_status int")
+    got = {(r.message_id, r.attempt): tuple(r)[2:] for r in alerts.delivery_history(queue, log).collect()}
+    assert got == {
+        ("a", 1): (at(1), at(2), 404, "failed", 1, False), ("a", 2): (at(4), at(7), 200, "sent", 1, True),
+        ("b", 1): (at(1), None, None, "skipped", 0, False), ("b", 2): (at(2), None, None, "failed", 1, True),
+        ("c", 3): (at(1), None, None, "unlogged", 0, True), ("d", 4): (None, at(3), None, "failed", 1, True)}
+
+
+def test_dead_letter_runs_equal_a_count_of_every_instant(spark):
+    draw, second, start = random.Random(3), datetime.timedelta(seconds=1), datetime.datetime(2024, 1, 1)
+    for _ in range(4):
+        # Made-up last attempts, many at whole minutes, so that messages leave just as others enter.
+        entered = [start + second * (draw.choice([0, 86400]) * draw.randint(0, 3) + 60 * draw.randint(0, 40) + draw.choice([0, 0, 7, 30])) for _ in range(draw.randint(1, 25))]
+        stay = datetime.timedelta(days=1)
+        changes = sorted({*entered, *(t + stay for t in entered)})
+        want = []
+        for t, following in zip(changes, changes[1:]):
+            depth = sum(e <= t < e + stay for e in entered)
+            if depth:
+                first, last = t.replace(second=0), (following - second / 10**6).replace(second=0, microsecond=0) + 60 * second
+                if want and first <= want[-1][1]:
+                    want[-1] = want[-1][0], last, max(depth, want[-1][2])
+                else:
+                    want.append((first, last, depth))
+        routed = spark.createDataFrame([("dead_letter", t) for t in entered] + [("retry", start)], "status string, last_attempt_at timestamp")
+        assert sorted(map(tuple, alarms.dead_letter_alarm(routed, retention_days=1).collect())) == want
+    assert alarms.dead_letter_alarm(routed.limit(0)).count() == 0
