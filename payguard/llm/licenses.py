@@ -3,14 +3,17 @@
 Exact phrases are counted as they stand. Known notices are searched with a bounded number of errors: a
 notice that may have k errors is split into k + 1 pieces, of which one must be there unchanged. An
 automaton finds the pieces in one pass over each text, and only around them does the regex library match
-the whole notice with at most k errors.
+the whole notice with at most k errors. The license's name must be right, as the names of other licenses
+may be as near to it as a misspelling.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,7 @@ from payguard.llm.common import read, with_id
 
 #: Label of each phrase that counts wherever its words stand one after the other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Opening words of common notices, as words in lower case.
+#: Opening words of common notices, as words in lower case, with their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache",
     "released under the mit license": "mit",
@@ -29,6 +32,8 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution": "cc-by",
 }
+#: The words of notices that name a license. They must be there without errors.
+NAMES = {"apache", "mit", "gnu general", "mozilla", "creative commons attribution"}
 #: One error is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 10
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -37,7 +42,7 @@ SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word lon
 
 @cache
 def searcher() -> tuple:
-    """The automaton of all pieces, each with its notices and places in them; and each notice's pattern and errors."""
+    """The automaton of all pieces, each with its notices and places in them; and each notice's pattern, errors and name."""
     import ahocorasick
     import regex
 
@@ -45,7 +50,8 @@ def searcher() -> tuple:
     patterns = {}
     for notice in NOTICES:
         k = len(notice) // CHARACTERS_PER_ERROR
-        patterns[notice] = regex.compile(f"(?b)(?:{notice}){{e<={k}}}"), k
+        name = next((name for name in NAMES if f" {name} " in f" {notice} "), "")
+        patterns[notice] = regex.compile(f"(?b)(?:{notice}){{e<={k}}}"), k, regex.compile(rf"\b{name}\b")
         cuts = [len(notice) * i // (k + 1) for i in range(k + 2)]
         for start, end in zip(cuts, cuts[1:]):
             pieces.setdefault(notice[start:end], []).append((notice, start))
@@ -64,16 +70,17 @@ def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
         for notice, offset in places:
             k = patterns[notice][1]
             start = last + 1 - size - offset - k
-            regions = around.setdefault(notice, [])
-            if regions and start <= regions[-1][1]:
-                regions[-1] = [min(start, regions[-1][0]), max(regions[-1][1], start + len(notice) + 2 * k)]
-            else:
-                regions.append([start, start + len(notice) + 2 * k])
-    found = []
-    for notice, regions in around.items():
-        for start, end in regions:
-            for match in patterns[notice][0].finditer(text, max(start, 0), min(end, len(text))):
-                found.append((NOTICES[notice], match.start(), match.end(), sum(match.fuzzy_counts)))
+            starts = around.setdefault(notice, [])
+            if not starts or abs(start - starts[-1]) > k:
+                starts.append(start)
+    found = set()
+    for notice, starts in around.items():
+        pattern, k, name = patterns[notice]
+        for start in starts:
+            # Long enough for the notice of any piece within k of this start, and too short for two notices.
+            match = pattern.search(text, max(start - k, 0), min(start + len(notice) + 3 * k, len(text)))
+            if match and name.search(match[0]):
+                found.add((NOTICES[notice], match.start(), match.end(), sum(match.fuzzy_counts)))
     return sorted(found, key=lambda x: x[1:])
 
 
@@ -81,18 +88,20 @@ def scan(text: str | None) -> tuple:
     """A row of SCHEMA without its doc_id."""
     words = WORDS.findall((text or "").encode("utf-8", "replace").lower().decode())
     joined = " ".join(words)
+    starts = list(accumulate((len(word) + 1 for word in words), initial=0))
     at, base = [], set()
     if "license" in joined:
         padded = f" {joined} "
         for phrase, label in PHRASES.items():
             place = padded.find(f" {phrase} ")
             while place >= 0:
-                at.append(joined.count(" ", 0, place))
+                at.append(bisect_left(starts, place))
                 base.add(label)
                 place = padded.find(f" {phrase} ", place + 1)
     notices = fuzzy_notices(joined)
     score = 1.0 if base else max((1 - errors / (end - start) for _, start, end, errors in notices), default=0.0)
-    spans = [(label, joined.count(" ", 0, start), joined.count(" ", 0, end), errors) for label, start, end, errors in notices]
+    word_at = lambda place: bisect_right(starts, place) - 1
+    spans = [(label, word_at(start), word_at(end), errors) for label, start, end, errors in notices]
     labels = base | {label for label, *_ in notices}
     return len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), max(score, 0.0), spans
 

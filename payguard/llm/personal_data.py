@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.llm.common import broadcast_if_small, read, settled, with_id, words
-from payguard.llm.spans import SPANS, count_of, listed, matches
+from payguard.llm.spans import PLACES, count_of, listed, matches, place
 
 #: Kinds of spans, in the order in which results list them.
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -95,17 +95,18 @@ def scored_identifiers(uses: DataFrame, occurrences: DataFrame, seeds: int = SEE
 def find_personal_data(docs: DataFrame, seeds: int = SEEDS, confident: float = CONFIDENT) -> DataFrame:
     """doc_id, base (spans found by pattern) and added (spans of identifiers found by context).
 
-    One row for each row with a doc_id; null and empty texts have no spans.
+    One row for each row with a doc_id; null and empty texts have no spans. Spans carry a hash of the data, never the data.
     """
     text = F.coalesce("text", F.lit(""))
     texts = with_id(docs, F.xxhash64(text).alias("text_id"), text.alias("text"))
     found = texts.withColumn("base", certain(F.col("text"))).withColumn(
         "others", F.filter(matches(F.col("text"), 4, IDENTIFIER, lambda match: F.length(digits(match)) >= 4, only_if=F.col("text").rlike("[0-9]")),
                            lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
-    uses = F.transform(F.concat("base", "others"), lambda s: F.struct(s.alias("span"), before(F.col("text"), s).alias("pattern")))
-    found = settled(found.select("doc_id", "text_id", "base", uses.alias("uses")))
+    uses = F.transform(F.concat("base", "others"), lambda s: F.struct(place(s, s["match"]).alias("span"), before(F.col("text"), s).alias("pattern")))
+    base = F.transform("base", lambda s: place(s, s["match"]))
+    found = settled(found.select("doc_id", "text_id", base.alias("base"), uses.alias("uses")))
     each = found.select("doc_id", "text_id", F.explode("uses").alias("use")).select(
-        "doc_id", "text_id", "use.span", "use.pattern", F.sha2(F.col("use.span.match"), 256).alias("value"), (F.col("use.span.kind") < 4).alias("seed"))
+        "doc_id", "text_id", "use.span", "use.pattern", "use.span.value", (F.col("use.span.kind") < 4).alias("seed"))
     able = each.select("pattern", "value").distinct().groupBy("pattern").count().where(F.col("count") >= seeds)
     patterns = broadcast_if_small(settled(able.select("pattern")))
     total = (
@@ -114,7 +115,7 @@ def find_personal_data(docs: DataFrame, seeds: int = SEEDS, confident: float = C
     )
     known = broadcast_if_small(scored_identifiers(each, total, seeds, confident).where(F.col("score") >= confident).select("value"))
     added = each.where(~F.col("seed")).join(known, "value").groupBy("doc_id", "text_id").agg(F.collect_set("span").alias("added"))
-    return found.join(added, ["doc_id", "text_id"], "left").select("doc_id", "base", F.coalesce("added", F.array().cast(SPANS)).alias("added"))
+    return found.join(added, ["doc_id", "text_id"], "left").select("doc_id", "base", F.coalesce("added", F.array().cast(PLACES)).alias("added"))
 
 
 def personal_data_scan(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,8 +4,8 @@ Patterns find the certain candidates: assignments to names like password, access
 strings. Long mixed tokens are candidates too, but most are harmless. Two things decide. A value must
 look like a credential, not like a path, a word or a name in code. And it must not be widely spread:
 for the hash of every candidate value, the distinct repositories and owners that hold it are counted
-over the whole corpus. A value that several owners or a great many repositories hold is an example
-from a manual; one that a single owner holds in a few places looks live.
+over the whole corpus. A value that several owners hold is an example from a manual; one that stays
+with its owner looks live, in however many of the owner's repositories it is.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.llm.common import read, settled, with_id
-from payguard.llm.spans import SPANS, count_of, listed, matches
+from payguard.llm.spans import PLACES, count_of, listed, matches, place
 
 #: Kinds of spans, in the order in which results list them.
 KINDS = ("assign", "access", "hex", "token")
@@ -27,8 +27,8 @@ TOKEN = r"(?:(?<![A-Za-z0-9+/_-])|\G)[A-Za-z0-9+/_-]{24,}+"
 SCRAMBLED = r"[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]"
 #: Words, acronyms and numbers, of which names and paths consist. In random values of LONG characters or more they are short on average.
 PIECE, SHORT_PIECE, LONG = r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+", 2.75, 16
-#: A value in the hands of so many owners, or in so many repositories, is an example.
-EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 20
+#: A value in the hands of so many owners is an example.
+EXAMPLE_OWNERS = 3
 
 
 def certain(text: Column) -> Column:
@@ -73,39 +73,43 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return count("owner").join(count("repository").withColumnRenamed("repositorys", "repositories"), "secret")
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS,
-                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """doc_id, base (spans of the certain kinds), added (mixed tokens that look live and overlap no base span),
-    live (number of spans that look like credentials and aren't widely spread) and examples (number of widely spread ones).
+    live (number of spans that look like credentials and aren't widely spread), examples (number of widely spread ones)
+    and repositories (the most that hold one of the live secrets, and so need a new one; 0 without any).
 
-    One row for each row with a doc_id; null and empty texts have no spans. A few copies of a secret within
-    an owner leave it live; with `example_owners` owners or in `example_repositories` repositories it is an example.
+    One row for each row with a doc_id; null and empty texts have no spans. Copies of a secret within an owner
+    leave it live; with `example_owners` owners it is an example. Spans carry a hash of the secret, never the secret.
     """
     text = F.coalesce("text", F.lit(""))
+    judgeable = lambda spans: F.transform(spans, lambda s: F.struct(place(s, value(s)).alias("place"), credible(s).alias("credible")))
     found = settled(with_id(docs, F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
-                            F.xxhash64(text).alias("text_id"), certain(text).alias("base"), mixed_tokens(text).alias("tokens")))
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+                            F.xxhash64(text).alias("text_id"), judgeable(certain(text)).alias("base"), judgeable(mixed_tokens(text)).alias("tokens")))
+    overlap = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
+    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: overlap(b["place"], t["place"])))
     held = found.where((F.size("base") > 0) | (F.size("tokens") > 0)).select(
-        "doc_id", "text_id", "repository", "owner", F.explode(F.concat("base", apart)).alias("span"))
-    held = held.withColumn("secret", F.sha2(value(F.col("span")), 256))
-    example = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
-    live = ~example & credible(F.col("span")) & ((F.col("span.kind") < 3) | (F.col("owners") == 1))
+        "doc_id", "text_id", "repository", "owner", F.explode(F.concat("base", apart)).alias("found"))
+    held = held.select("doc_id", "text_id", "repository", "owner", F.col("found.place").alias("span"), "found.credible", F.col("found.place.value").alias("secret"))
+    example = F.col("owners") >= example_owners
+    live = ~example & F.col("credible") & ((F.col("span.kind") < 3) | (F.col("owners") == 1))
     judged = (
-        held.join(ownership(held), "secret").select("doc_id", "text_id", "span", example.alias("example"), live.alias("live"))
+        held.join(ownership(held), "secret").select("doc_id", "text_id", "span", "repositories", example.alias("example"), live.alias("live"))
         .groupBy("doc_id", "text_id")
         .agg(
             F.collect_set(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span"))).alias("added"),
             F.count_if("live").alias("live"),
             F.count_if("example").alias("examples"),
+            F.max(F.when(F.col("live"), F.col("repositories"))).alias("repositories"),
         )
     )
-    none = F.array().cast(SPANS)
+    none = F.array().cast(PLACES)
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return found.join(judged, ["doc_id", "text_id"], "left").select(
-        "doc_id", "base", F.coalesce("added", none).alias("added"), F.coalesce("live", F.lit(0)).alias("live"), F.coalesce("examples", F.lit(0)).alias("examples"))
+        "doc_id", F.col("base.place").alias("base"), F.coalesce("added", none).alias("added"), count("live"), count("examples"), count("repositories"))
 
 
 def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of every document, a document being a repository and its source the owner."""
     return find_secrets(read(spark, tables, "documents")).select(
         "doc_id", count_of(F.col("base"), 0).alias("n_assign"), count_of(F.col("base"), 1).alias("n_access"), count_of(F.col("base"), 2).alias("n_hex"),
-        F.sha2(listed(F.col("base"), KINDS), 256).alias("base_sha256"), listed(F.concat("base", "added"), KINDS).alias("spans"), "live", "examples")
+        F.sha2(listed(F.col("base"), KINDS), 256).alias("base_sha256"), listed(F.concat("base", "added"), KINDS).alias("spans"), "live", "examples", "repositories")

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:int,start:int,end:int,match:string>>"
+#: Spans without their text, which may be private: value is a hash of what counts of it.
+PLACES = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
 def matches(text: Column, kind: int, pattern: str, keep: Callable[[Column], Column] | None = None, only_if: Column | None = None) -> Column:
@@ -31,6 +33,11 @@ def matches(text: Column, kind: int, pattern: str, keep: Callable[[Column], Colu
     return F.when(text.rlike(pattern) if only_if is None else only_if, found).otherwise(empty)
 
 
+def place(span: Column, value: Column) -> Column:
+    """A span with a hash of `value` instead of its text, so that nothing private is written to disk."""
+    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), F.sha2(value, 256).alias("value"))
+
+
 def listed(spans: Column, names: tuple[str, ...], by_kind: bool = False) -> Column:
     """kind:start:end of each span, comma-joined, by start and then kind, or by kind and then start."""
     order = ("kind", "start") if by_kind else ("start", "kind")

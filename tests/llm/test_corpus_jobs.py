@@ -1,7 +1,9 @@
 """Every corpus job against a plain version of itself, on small rows made up for these tests."""
 
 import hashlib
+import pathlib
 import random
+import urllib.parse
 import re
 from itertools import combinations
 
@@ -127,19 +129,39 @@ def test_only_credentials_remove_a_document(spark):
     """The credentials are made up."""
     clean = ["see github.com/Apache/spark/blob/v3 for it", "token = parser.next_token", "secret: required", "org/junit5/jupiter/api/BeforeEach", "api_key = settings.api_key_2", "1" * 30]
     live = ["password=hunter22", "secret: 'x7Kq2pLm'", "b7Qx/2LmZp9+RtVw4Kd8sHn3", "token = 'k3v9x2m4q8z1'", "0a1b2c3d" * 4]
-    copied = [f"copy {i}: token = 'q8z1k3v9x2m4'" for i in range(25)]
-    docs = spark.createDataFrame([(i, text, "one") for i, text in enumerate(clean + live + copied)], "doc_id long, text string, source string")
+    copied = [f"copy {i}: token = 'q8z1k3v9x2m4'" for i in range(3)]
+    own = [f"copy {i}: token = 'v9q8x2z1m4k3'" for i in range(25)]
+    rows = [(text, "one") for text in clean + live + own] + [(text, f"owner {i}") for i, text in enumerate(copied)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
     left = corpus_pipeline.drop_live_secrets(spark, docs, "").collect()
     assert sorted(r.text for r in left) == sorted(clean + copied)
 
 
+def test_nothing_private_is_written(spark):
+    """The password and the number are made up."""
+    password, number, plain = "zq7vxk2mplw9", "+1 555 010 7391", "unmistakably harmless"
+    docs = spark.createDataFrame([(1, f"password={password} call {number}", "me")], "doc_id long, text string, source string")
+    secrets.find_secrets(docs).collect()
+    personal_data.find_personal_data(docs).collect()
+    common.settled(docs.select(F.lit(plain))).collect()
+    folder = pathlib.Path(urllib.parse.urlparse(common.checkpoint_folder(spark)).path)
+    written = b"".join(path.read_bytes() for path in folder.rglob("part-*"))
+    assert plain.encode() in written and password.encode() not in written and number.encode() not in written
+
+
+def part(texts, row, spans):
+    """The texts of a row's spans."""
+    return [texts[row.doc_id][s.start:s.end] for s in row[spans]]
+
+
 def test_personal_data_by_pattern_and_context(spark):
     """The persons and numbers are made up."""
     seeds = [(i, f"hello mobile: +1 (555) 010-44{i:02d} bye") for i in range(5)]
     docs = spark.createDataFrame([*seeds, (7, "mobile: 5550199-22 now"), (8, "ip 1.2.3.4 1.2.3.999 card 4111 1111 1111 1111 or 4111 1111 1111 1112, x@y@z.com"), (9, "year 20261 here")], "doc_id long, text string")
     got = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
-    assert [s.match for s in got[7].added] == ["5550199-22"] and not got[9].added
-    assert [s.match for s in got[8].base] == ["y@z.com", "1.2.3.4", "4111 1111 1111 1111"]
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert part(texts, got[7], "added") == ["5550199-22"] and not got[9].added
+    assert part(texts, got[8], "base") == ["y@z.com", "1.2.3.4", "4111 1111 1111 1111"]
 
 
 def test_identifiers_are_scored_until_nothing_changes(spark):
@@ -148,14 +170,14 @@ def test_identifiers_are_scored_until_nothing_changes(spark):
     texts = [f"reach: +1 555 010 44{i:02d}" for i in range(20)] + [f"reach: {c}" for c in customers]
     texts += [f"account {c}" for c in customers[:9]] + ["account 880001"] + [f"the {c}" for c in customers[:5]] + ["the 990001"] + ["the end"] * 20
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {s.match for r in personal_data.find_personal_data(docs).collect() for s in r.added}
+    found = {found for r in personal_data.find_personal_data(docs).collect() for found in part(texts, r, "added")}
     assert found == {*customers, "880001"}
 
 
 def test_addresses_with_parts_of_zero(spark):
     right = ["10.0.0.1", "0.0.0.0", "001.002.003.000", "127.0.0.1", "255.250.0249.100"]
     docs = spark.createDataFrame([(1, " ".join([*right, "0256.0.0.1", "0.0.0.300"]))], "doc_id long, text string")
-    assert [s.match for s in personal_data.find_personal_data(docs).first().base] == right
+    assert part({1: docs.first().text}, personal_data.find_personal_data(docs).first(), "base") == right
 
 
 def test_benchmark_items_in_long_documents(spark):
@@ -197,6 +219,26 @@ def test_licenses_with_errors(spark):
     assert got == [(9, 3, 2, 7, "mit", "mit", 1.0), (8, 0, None, None, "", "apache", pytest.approx(0.9, abs=0.1)), (4, 0, None, None, "", "", 0.0), (0, 0, None, None, "", "", 0.0)]
 
 
+def test_other_licenses_are_no_misspellings():
+    for name in ("BSD", "ISC", "GPL"):
+        assert licenses.scan(f"Released under the {name} license")[4:7] == ("", "", 0.0)
+    assert licenses.scan("Relaesed under the MIT licence")[5] == "mit"
+
+
+def test_every_notice_of_a_text_is_found():
+    n = 30_000
+    found = licenses.scan("Released under the MIT license. " * n + "Relesed under the MIT licence.")
+    assert found[1:4] == (n, 3, 5 * n - 2)
+    assert found[7] == [("mit", 5 * i, 5 * i + 4, 0) for i in range(n)] + [("mit", 5 * n, 5 * n + 4, 2)]
+
+
+def test_short_benchmark_items_remove_nothing(spark, tmp_path):
+    item = "which river flows through the old town"
+    spark.createDataFrame([(1, "the"), (2, "of the town"), (3, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the end of the town"), (2, f"the question is {item} now"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_mixed_languages(spark):
     english, german = "the house and the river with that thing of the morning ", "der Fluss und das Haus mit einem Schatten nicht über die Straße "
     learned = language.learn(spark.createDataFrame([(english * 5, "en"), (german * 5, "de"), (None, "fr"), ("x", None)], "text string, lang string"))
