@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm.common import broadcast_if_small, checkpoint_folder, read, settled, with_id
+from payguard.llm.common import broadcast_if_small, checkpoint_folder, read, settled, with_id, words
 from payguard.llm.decontaminate import contained_items
 from payguard.llm.language import UNKNOWN, identify, learn
 from payguard.llm.mixing import mix
@@ -21,6 +21,8 @@ from payguard.llm.secrets import find_secrets
 
 #: A document stays if one language has at least this share of it.
 MAIN_LANGUAGE = 0.5
+#: Benchmark items of fewer words than this remove no documents, since such words also follow each other by chance.
+LEAST_WORDS = 5
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -47,8 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that contain an item of the benchmark."""
-    return without(docs, contained_items(docs, read(spark, tables, "benchmark")))
+    """Drops documents that contain an item of the benchmark with at least LEAST_WORDS words."""
+    items = read(spark, tables, "benchmark").where(F.size(words(F.col("text"))) >= LEAST_WORDS)
+    return without(docs, contained_items(docs, items))
 
 
 def drop_live_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
