@@ -5,6 +5,7 @@ import pathlib
 import random
 import urllib.parse
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -271,3 +272,26 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark, docs, rows, tmp_p
     assert result.columns == docs.columns
     left = {r.doc_id for r in result.select("doc_id").collect()}
     assert rows[3][0] not in left and left <= {r[0] for r in rows} and len(left) > 20
+
+
+def shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = manager.getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def left_after(spark, before):
+    """The new shuffle files; they are removed in the background, so this waits for up to ten seconds."""
+    for _ in range(50):
+        left = shuffle_files(spark) - before
+        if not left:
+            break
+        time.sleep(0.2)
+    return left
+
+
+def test_settled_tables_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    counts = common.settled(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count().join(spark.range(10).toDF("k").repartition(4), "k"))
+    assert left_after(spark, before) == set()
+    assert counts.count() == 10 and spark.conf.get(common.SHUFFLE_CLEANUP) == "false"
