@@ -295,3 +295,17 @@ def test_settled_tables_leave_no_shuffle_files(spark):
     counts = common.settled(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count().join(spark.range(10).toDF("k").repartition(4), "k"))
     assert left_after(spark, before) == set()
     assert counts.count() == 10 and spark.conf.get(common.SHUFFLE_CLEANUP) == "false"
+
+
+def test_near_duplicate_groups_leave_few_shuffle_files(spark, docs):
+    """What stays belongs to counts of a few rows, not to the exchange of hashes."""
+    docs.count()  # The cached rows have shuffle files of their own.
+    sizes = []
+    settled, before = near_duplicates.settled, shuffle_files(spark)
+    near_duplicates.settled = lambda df: (settled(df), sizes.append(len(left_after(spark, before))))[0]
+    try:
+        near_duplicates.promising(near_duplicates.settled(near_duplicates.described(docs)))
+        near_duplicates.first_lists(near_duplicates.settled(near_duplicates.full_sets(docs)))
+    finally:
+        near_duplicates.settled = settled
+    assert len(sizes) == 4 and sizes[:3] == [0, 0, 0]
