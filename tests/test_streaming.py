@@ -1,8 +1,13 @@
 """The keyed stream equals the batch jobs when arrival follows event order."""
 
 import datetime as dt
+import json
 import os
+import random
 import tempfile
+from fractions import Fraction
+
+import pandas as pd
 
 from payguard.plans import activity, enrich, streams
 from payguard.sources.tables import PAYMENT_EVENTS, PROFILE_CHANGES
@@ -153,3 +158,54 @@ def test_scoring_from_replayed_state_equals_an_uninterrupted_run(spark, data_dir
     whole = streams.stream_score_transactions(spark, folder).join(arrived, "transaction_id", "left_semi")
     assert later.count() == whole.count() > 0
     assert later.exceptAll(whole).count() == 0
+
+
+class Stored(dict):
+    """A map state in memory that counts how often it is asked."""
+
+    asked = 0
+
+    def getValue(self, key):
+        self.asked += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+
+def test_activity_of_many_payments_needs_few_reads():
+    """Made-up payments of one customer: many close together, some late, equal times, and missing, huge and infinite values."""
+    from payguard.config import WINDOWS
+    from payguard.streaming.state import Activity, payment, shown, totals
+
+    draw, day = random.Random(3), 86_400_000_000
+    times = [draw.choice([k * day // 60, k * day // 60 - draw.randrange(40 * day), 50 * day + k % 7]) for k in range(3000)]
+    values = [draw.choice(["0.015", "7.5", "-2.25", None, "nan"]) for _ in times]
+    values[2000], values[2500] = "1e33", "inf"
+    stored, found = Stored(), []
+    for first in range(0, 3000, 1000):
+        activity = Activity(stored, "a")
+        new = totals([payment(t, v) for t, v in zip(times[first:first + 1000], values[first:first + 1000])])
+        found += [[cell for frame in frames for cell in shown(frame)] for frames in zip(*(f.tolist() for f in activity.frames(new)))]
+        activity.save()
+    assert stored.asked < 3000 and any(json.loads(entry[0])[0] for entry in stored.values())
+    for i in range(0, 3000, 7):
+        expected = []
+        for _, width in WINDOWS:
+            frame = [values[j] for j in range(i + 1) if times[i] - width < times[j] <= times[i]]
+            known = [Fraction(round(Fraction(v) * 10**6)) for v in frame if v not in (None, "nan", "inf")]
+            value = float("inf") if "inf" in frame else int(sum(known)) / 10**6
+            known = len(known) + frame.count("inf")
+            expected += [str(len(frame)), value, value / known if known else None]
+        assert found[i] == expected
+
+
+def test_copies_are_known_by_blocks_of_ids():
+    """One read and one write serve all ids of a block, so that a batch isn't taken id by id."""
+    from payguard.streaming.state import FirstCopies
+
+    copies = FirstCopies()
+    copies.seen = Stored()
+    assert copies.new(pd.Series([str(i) for i in range(500)] + [None, "-5"])).all()
+    assert copies.seen.asked == 3
+    assert copies.new(pd.Series(["3", "-5", "600", None, "-6"])).tolist() == [False, False, True, False, True]
