@@ -1,6 +1,7 @@
 """Tree scoring: both execution paths agree; missing values score; bad models are refused."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +49,16 @@ def test_malformed_model_is_refused(spark, tables):
 def test_flag_is_inclusive(spark):
     df = spark.createDataFrame([(0.5,), (0.4999999,), (float("nan"),)], "fraud_probability double")
     assert [r["fraud_flag"] for r in sc.flag(df, 0.5).collect()] == [True, False, False]
+
+
+def test_rejected_requests_come_from_the_written_ones(spark, data_dir):
+    """The as-of join runs once: neither the rejected nor the scored requests repeat it."""
+    from payguard.plans import scoring
+    from payguard.plans.common import table, transactions
+
+    folder, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tx = transactions(spark, folder)
+    scoring.checked_requests(tx, table(spark, folder, "profile_changes")).write.parquet(f"{out}/requests")
+    scored, quarantine = scoring.score_pipeline(tx, spark.read.parquet(f"{out}/requests"), scoring._model(spark, folder))
+    assert "Exchange" not in quarantine._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() + quarantine.count() == tx.count()
