@@ -309,3 +309,11 @@ def test_near_duplicate_groups_leave_few_shuffle_files(spark, docs):
     finally:
         near_duplicates.settled = settled
     assert len(sizes) == 4 and sizes[:3] == [0, 0, 0]
+
+
+def test_near_duplicates_keep_no_hashes_of_all_documents(spark, docs, monkeypatch):
+    """Kept hashes take nearly as much disk as the texts, so they are kept only where a set may have an alike one."""
+    kept, settled = [], near_duplicates.settled
+    monkeypatch.setattr(near_duplicates, "settled", lambda df: (kept.append(df.columns), settled(df))[1])
+    near_duplicates.near_duplicates(docs)
+    assert kept[0] == ["n_shingles", "set_id", "doc_id"]
