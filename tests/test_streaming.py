@@ -100,6 +100,22 @@ def test_restarted_stream_equals_an_uninterrupted_one(spark, data_dir):
     assert restarted.exceptAll(whole).count() == 0 and whole.exceptAll(restarted).count() == 0
 
 
+def test_state_has_no_more_parts_than_cores(spark):
+    from payguard.streaming.scoring import start_keyed_stream
+
+    folder, base = _tables(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(3 * cores))
+    try:
+        start_keyed_stream(spark, *streams._sources(spark, folder), f"{base}/out", f"{base}/checkpoint", {"availableNow": True}).awaitTermination()
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    assert len([part for part in os.listdir(f"{base}/checkpoint/state/0") if part.isdigit()]) == cores
+    assert spark.read.parquet(f"{base}/out/keyed").count() == 8
+
+
 def test_batch_that_fails_after_writing_is_replayed(spark):
     """The first run dies once its rows are written but not committed; the restart writes them anew, none twice."""
     import pytest
