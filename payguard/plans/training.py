@@ -13,6 +13,7 @@ from payguard.operators.distribution import auc
 from payguard.operators.model_store import free_name, read_store, save_model, seed_store
 from payguard.plans.common import captures, table
 from payguard.plans.scoring import model_store
+from payguard.sources.ingest import write_table
 from payguard.sources.tables import table_path
 
 
@@ -33,10 +34,12 @@ def train_model(
     caps = captures(spark, tables_dir)
     conf = table(spark, tables_dir, "fraud_confirmations")
     lab = labels.join_ground_truth(caps, conf)
-    rows = training.training_rows(lab, caps)
-    split = labels.stratified_split(rows.select("transaction_id", "is_fraud"), seed)
-    feats = req.encode_features(rows, ["transaction_id", "is_fraud"]).join(split.select("transaction_id", "split"), "transaction_id")
     base = work_dir(spark, "training", table_path(tables_dir, "score_captures"))
+    # The labelled rows are few. Written once, they spare each later step the joins over all captures.
+    write_table(req.encode_features(training.training_rows(lab, caps), ["transaction_id", "is_fraud"]), f"{base}/labelled")
+    rows = spark.read.parquet(f"{base}/labelled")
+    split = labels.stratified_split(rows.select("transaction_id", "is_fraud"), seed)
+    feats = rows.join(split.select("transaction_id", "split"), "transaction_id")
     feats.write.mode("overwrite").parquet(f"{base}/features")
     feats = spark.read.parquet(f"{base}/features")
     train = feats.where(F.col("split") == "train")
