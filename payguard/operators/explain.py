@@ -6,10 +6,11 @@ by cover. Each leaf contributes leaf * prod over its path's distinct features
 u of (o_u if u in S else z_u), where o_u is 1 when the row follows the path at
 every split on u (a null follows the missing branch) and z_u is the product
 of the path's cover fractions at those splits. The Shapley value of such a
-product game has a closed form per feature, computed here for every leaf
-path with a small polynomial recursion, vectorised over an Arrow batch of
-rows. Paths have at most ``depth`` distinct features, so the work per row is
-bounded by the model size.
+product game has a closed form per feature, tabulated here for every leaf path
+and every set of features that a row may follow it with. Rows that take the same
+side at all splits of a tree have the same values in it, so each tree treats
+every such kind of row in an Arrow batch once. Paths have at most ``depth``
+distinct features, so the work per row is bounded by the model size.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from payguard.operators.scoring import TreeModel
 
 
 def leaf_paths(model: TreeModel, covers: dict) -> tuple[list, np.ndarray]:
-    """Per leaf: (leaf value, [(feature index, threshold, categories, to_yes, missing_to_path, cover fraction)])
+    """Per tree a list with, per leaf, (leaf value, [(feature index, threshold, categories, to_yes, missing_to_path, cover fraction)]),
     and the per-tree cover-weighted mean leaf values."""
-    paths = []
+    trees = []
     expected = []
     for t, nodes in sorted(model.trees.items()):
         cover = covers[t]
-        mean = 0.0
+        mean, paths = 0.0, []
 
         def visit(nid, steps, frac):
             nonlocal mean
@@ -51,56 +52,66 @@ def leaf_paths(model: TreeModel, covers: dict) -> tuple[list, np.ndarray]:
 
         visit(0, [], 1.0)
         expected.append(mean)
-    return paths, np.array(expected)
-
-
-def shap_function(paths: list, n_features: int):
+        trees.append(paths)
+    return trees, np.array(expected)
+
+
+def path_values(shares: list[float]) -> np.ndarray:
+    """Shapley values of a path's features, given the cover fraction of each; row s is for rows that follow it at the features whose bits s has."""
+    m = len(shares)
+    ones = [(np.arange(1 << m) >> i & 1).astype(np.float64) for i in range(m)]
+    weights = [factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)]
+    values = np.zeros((1 << m, m))
+    for i in range(m):
+        # Coefficients of prod over the other features of (z_u + o_u t).
+        coef = [np.ones(1 << m)]
+        for j in range(m):
+            if j != i:
+                coef = [a * shares[j] + b * ones[j] for a, b in zip([*coef, 0.0], [0.0, *coef])]
+        values[:, i] = (ones[i] - shares[i]) * sum(c * w for c, w in zip(coef, weights))
+    return values
+
+
+def shap_function(trees: list, n_features: int):
     """Self-contained batch function: float32 feature matrix -> (n, n_features) Shapley values."""
     compiled = []
-    for leaf, steps in paths:
-        by_feature: dict[int, list] = {}
-        for f, thr, cats, to_yes, miss_here, share in steps:
-            by_feature.setdefault(f, []).append((thr, None if cats is None else np.array(cats, dtype=np.float64), to_yes, miss_here, share))
-        compiled.append((leaf, [(f, parts, float(np.prod([p[4] for p in parts]))) for f, parts in by_feature.items()]))
-    weights = {m: [factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)] for m in range(1, 17)}
+    for paths in trees:
+        tests: dict = {}
+        leaves = []
+        for leaf, steps in paths:
+            by_feature: dict[int, list] = {}
+            for f, thr, cats, to_yes, miss_here, share in steps:
+                test = tests.setdefault((f, thr, None if thr is not None else tuple(cats or ())), len(tests))
+                by_feature.setdefault(f, []).append((test, to_yes, miss_here, share))
+            if leaf != 0.0 and steps:
+                values = leaf * path_values([float(np.prod([part[3] for part in parts])) for parts in by_feature.values()])
+                leaves.append((list(by_feature), [[part[:3] for part in parts] for parts in by_feature.values()], values))
+        compiled.append((list(tests), sorted({f for f, _, _ in tests}), leaves))
 
     def run(x):
-        n = x.shape[0]
-        phi = np.zeros((n, n_features))
+        phi = np.zeros((x.shape[0], n_features))
         missing = np.isnan(x)
-        for leaf, feats in compiled:
-            if leaf == 0.0:
-                continue
-            m = len(feats)
-            ones = []
-            zs = []
-            for f, parts, z in feats:
-                v = x[:, f]
-                o = np.ones(n)
-                for thr, cats, to_yes, miss_here, _ in parts:
-                    with np.errstate(invalid="ignore"):
-                        if thr is not None:
-                            go_yes = v < np.float32(thr)
-                        else:
-                            go_yes = np.isin(v, cats)
-                    follows = np.where(missing[:, f], miss_here, go_yes == to_yes)
-                    o = o * follows
-                ones.append(o)
-                zs.append(z)
-            w = weights[m]
-            for i in range(m):
-                # Coefficients of prod over the other features of (z_u + o_u t).
-                coef = [np.ones(n)]
-                for j in range(m):
-                    if j == i:
-                        continue
-                    nxt = [coef[0] * zs[j]]
-                    for k in range(1, len(coef)):
-                        nxt.append(coef[k] * zs[j] + coef[k - 1] * ones[j])
-                    nxt.append(coef[-1] * ones[j])
-                    coef = nxt
-                total = sum(coef[k] * w[k] for k in range(len(coef)))
-                phi[:, feats[i][0]] += leaf * (ones[i] - zs[i]) * total
+        for tests, used, leaves in compiled:
+            with np.errstate(invalid="ignore"):
+                yes = [x[:, f] < np.float32(thr) if thr is not None else np.isin(x[:, f], np.array(cats, np.float64)) for f, thr, cats in tests]
+            code, size = np.zeros(x.shape[0], np.int64), 1
+            for side in [*yes, *(missing[:, f] for f in used)]:
+                if size >= 1 << 61:
+                    distinct, code = np.unique(code, return_inverse=True)
+                    size = len(distinct)
+                code, size = code * 2 + side, size * 2
+            _, first, kind = np.unique(code, return_index=True, return_inverse=True)
+            yes, lacks = [side[first] for side in yes], missing[first]
+            values = np.zeros((len(first), n_features))
+            for features, parts, table in leaves:
+                followed = np.zeros(len(first), np.int64)
+                for i, f in enumerate(features):
+                    follows = True
+                    for test, to_yes, miss_here in parts[i]:
+                        follows = follows & np.where(lacks[:, f], miss_here, yes[test] == to_yes)
+                    followed += follows.astype(np.int64) << i
+                values[:, features] += table[followed]
+            phi += values[kind]
         return phi
 
     return run
@@ -117,8 +128,8 @@ def node_covers(nodes: DataFrame, model_version: str) -> dict:
 
 def shapley_values(features: DataFrame, model: TreeModel, covers: dict, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``phi_<feature>`` for each model feature."""
-    paths, _ = leaf_paths(model, covers)
-    fn = shap_function(paths, len(FEATURES))
+    trees, _ = leaf_paths(model, covers)
+    fn = shap_function(trees, len(FEATURES))
     names = list(FEATURES)
     src = features.select(*keep, *[f for f in names if f not in keep])
     cores = src.sparkSession.sparkContext.defaultParallelism
@@ -148,6 +159,24 @@ def mean_abs_shap(phis: DataFrame, group: list[str] | None = None) -> DataFrame:
     ).select(*group, "s.feature", "s.mean_abs_shap")
 
 
+def daily_totals(phis: DataFrame) -> DataFrame:
+    """Rows and summed |phi| per feature, for each ``day`` of the baseline (``_base``) and after it."""
+    return phis.groupBy("_base", "day").agg(F.count("*").alias("n"), *[F.sum(F.abs(F.col(f"phi_{f}"))).alias(f) for f in FEATURES])
+
+
+def mean_abs_shap_by_period(totals: DataFrame, by_day: bool) -> tuple[DataFrame, DataFrame]:
+    """mean_abs_shap of the baseline and of the time after it, this for each ``day`` on request, from daily totals."""
+    def means(inside: F.Column, group: list[str]) -> DataFrame:
+        part = lambda c: F.sum(F.when(inside, F.col(c)))
+        per = totals.groupBy(*group).agg(part("n").alias("n"), *[(part(f) / part("n")).alias(f) for f in FEATURES])
+        if group:
+            per = per.where("n > 0")
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("mean_abs_shap")) for f in FEATURES])
+        return per.select(*group, F.explode(pairs).alias("s")).select(*group, "s.feature", "s.mean_abs_shap")
+
+    return means(F.col("_base"), []), means(~F.col("_base"), ["day"] if by_day else [])
+
+
 def attribution_drift(baseline: DataFrame, current: DataFrame, tolerance: float = 0.2, group: list[str] | None = None) -> DataFrame:
     """Per feature: baseline and current mean |phi|, outside the tolerance band, ranks and top-3 change.
 

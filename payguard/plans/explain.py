@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payguard.config import DAY_US
+from payguard.config import DAY_US, DEFAULT_BASELINE_DAYS, work_dir
 from payguard.functions.text import utc_date
 from payguard.operators import drift, explain, monitors
 from payguard.operators import requests as req
 from payguard.operators import scoring as sc
 from payguard.plans import alerting, monitoring
 from payguard.plans.common import baseline_split, captures, table
+from payguard.sources.ingest import write_table
+from payguard.sources.tables import table_path
 
 
 def _explained(spark: SparkSession, tables_dir: str, caps: DataFrame, keep: list[str], model_version: str | None = None):
@@ -31,23 +35,13 @@ def mean_abs_shap(spark: SparkSession, tables_dir: str, model_version: str | Non
 
 def _baseline_and_current_shap(spark: SparkSession, tables_dir: str, by_day: bool):
     caps = captures(spark, tables_dir)
-    base, cur = baseline_split(caps)
-    keep = ["capture_id", "_day"]
-    phis = _explained(spark, tables_dir, caps.withColumn("_day", utc_date(F.col("captured_at"))), keep)
-    cut = caps.agg(F.min("captured_at").alias("_first")).select(
-        F.date_from_unix_date(
-            (F.floor((F.unix_micros("_first") + F.lit(14 * DAY_US)) / F.lit(DAY_US))).cast("int")
-        ).alias("_cut_day"),
-        (F.unix_micros("_first") + F.lit(14 * DAY_US)).alias("_cut_us"),
-    )
-    tagged = phis.join(caps.select("capture_id", "captured_at"), "capture_id").crossJoin(F.broadcast(cut))
-    is_base = F.unix_micros("captured_at") < F.col("_cut_us")
-    b = explain.mean_abs_shap(tagged.where(is_base))
-    if by_day:
-        c = explain.mean_abs_shap(tagged.where(~is_base).withColumnRenamed("_day", "day"), ["day"])
-    else:
-        c = explain.mean_abs_shap(tagged.where(~is_base))
-    return b, c
+    cut = caps.agg((F.unix_micros(F.min("captured_at")) + F.lit(DEFAULT_BASELINE_DAYS * DAY_US)).alias("_cut"))
+    tagged = caps.where("capture_id is not null").crossJoin(F.broadcast(cut)).withColumns(
+        {"day": utc_date(F.col("captured_at")), "_base": F.unix_micros("captured_at") < F.col("_cut")})
+    # The totals have a row per day. Written, they spare the jobs that use them repeatedly the values of all captures.
+    path = f"{work_dir(spark, 'attribution_totals', table_path(tables_dir, 'score_captures'))}/{uuid4().hex}"
+    write_table(explain.daily_totals(_explained(spark, tables_dir, tagged, ["day", "_base"])), path)
+    return explain.mean_abs_shap_by_period(spark.read.parquet(path), by_day)
 
 
 def attribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +67,7 @@ def retrain_signal(spark: SparkSession, tables_dir: str, k: int = 14, calendar_d
     flag = monitors.flag_rate_monitor(cur).select(
         utc_date(F.col("period_start")).alias("day"), (F.col("status") != "ok").alias("flag")
     )
-    _, shap_days = _baseline_and_current_shap(spark, tables_dir, by_day=True)
-    b_shap, _ = _baseline_and_current_shap(spark, tables_dir, by_day=False)
+    b_shap, shap_days = _baseline_and_current_shap(spark, tables_dir, by_day=True)
     attr = explain.attribution_drift(b_shap, shap_days, group=["day"]).groupBy("day").agg(
         F.max(F.col("outside") | F.col("top3_changed")).alias("attribution")
     )

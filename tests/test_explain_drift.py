@@ -31,6 +31,20 @@ def test_shapley_values_sum_to_margin(spark, tables):
         assert abs(total - (r["margin"] - model.base_margin - expected.sum())) < 1e-6
 
 
+def test_shapley_values_are_computed_once_for_each_capture(spark, tables, monkeypatch):
+    from payguard.plans.explain import retrain_signal
+
+    explained, compiled = spark.sparkContext.accumulator(0), explain.shap_function
+
+    def counting(*model):
+        values = compiled(*model)
+        return lambda x: (values(x), explained.add(len(x)))[0]
+
+    monkeypatch.setattr(explain, "shap_function", counting)
+    assert len(retrain_signal(spark, tables).collect()) > 0
+    assert explained.value == read_table(spark, tables, "score_captures").count()
+
+
 def test_drift_against_itself_is_zero(spark, tables):
     caps = read_table(spark, tables, "score_captures")
     assert all(abs(r["psi"]) < 1e-12 for r in drift.psi_drift(caps, caps).collect())
