@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from payguard.config import FEATURES
 from payguard.operators import scoring as sc
 from payguard.operators.requests import encode_features
 from payguard.sources.tables import read_table
@@ -62,3 +64,25 @@ def test_rejected_requests_come_from_the_written_ones(spark, data_dir):
     scored, quarantine = scoring.score_pipeline(tx, spark.read.parquet(f"{out}/requests"), scoring._model(spark, folder))
     assert "Exchange" not in quarantine._jdf.queryExecution().executedPlan().toString()
     assert scored.count() + quarantine.count() == tx.count()
+
+
+def test_leaves_by_ranges_equal_a_walk_of_every_tree():
+    """Made-up trees, with splits by threshold, by codes and by none, and values at, beside and far from each cut."""
+    draw = np.random.default_rng(5)
+
+    def tree(depth, nodes, at=0):
+        if not depth or draw.random() < 0.1:
+            nodes[at] = sc.Node(None, None, None, None, None, None, float(draw.normal()))
+            return nodes
+        codes = [(), (0,), (1, 3)][draw.integers(3)] if draw.random() < 0.4 else None
+        threshold = None if codes is not None else float(draw.integers(-2, 5)) / 2
+        nodes[at] = sc.Node(str(draw.choice(FEATURES)), threshold, codes, 2 * at + 1, 2 * at + 2, 2 * at + 1 + int(draw.integers(2)), None)
+        tree(depth - 1, nodes, 2 * at + 1)
+        return tree(depth - 1, nodes, 2 * at + 2)
+
+    near = np.nextafter(np.float32([0, 1, 3]), np.float32(np.inf))
+    x = draw.choice(np.float32([*np.arange(-3, 6) / 2, *near, -0.0, 1e9, np.inf, -np.inf, np.nan]), (3000, len(FEATURES)))
+    for depth in (3, 6):
+        model = sc.TreeModel("made-up", 0.25, 0.5, {t: tree(depth, {}) for t in range(60)})
+        assert np.array_equal(sc.leaf_finder(model)(x), sc.margin_walker(sc.model_arrays(model))(x))
+    assert sc.leaf_finder(sc.TreeModel("made-up", 0.25, 0.5, {t: tree(9, {}) for t in range(20)})) is None
