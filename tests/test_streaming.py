@@ -216,6 +216,18 @@ def test_activity_of_many_payments_needs_few_reads():
         assert found[i] == expected
 
 
+def test_customer_with_few_payments_takes_one_entry():
+    """Made-up payments over half a year: one read and one write, not one for each month."""
+    from payguard.streaming.state import Activity, payment, totals
+
+    stored = Stored()
+    activity = Activity(stored, "a")
+    frames = activity.frames(totals([payment((60 + k * 10) * 86_400_000_000, "1.5") for k in range(18)]))
+    activity.save()
+    assert frames[-1][:, 0].tolist() == [1, 2] + [3] * 16
+    assert stored.asked == len(stored) == 1
+
+
 def test_copies_are_known_by_blocks_of_ids():
     """One read and one write serve all ids of a block, so that a batch isn't taken id by id."""
     from payguard.streaming.state import FirstCopies
