@@ -88,19 +88,43 @@ def shap_function(trees: list, n_features: int):
                 leaves.append((list(by_feature), [[part[:3] for part in parts] for parts in by_feature.values()], values))
         compiled.append((list(tests), sorted({f for f, _, _ in tests}), leaves))
 
+    def kinds(code, size):
+        """A row of each kind, and the kind of every row, by codes below `size`."""
+        if size > 1 << 17:
+            _, first, kind = np.unique(code, return_index=True, return_inverse=True)
+            return first, kind
+        row = np.full(size, -1, np.int32)
+        row[code] = np.arange(len(code), dtype=np.int32)
+        found = np.flatnonzero(row >= 0)
+        first = row[found]
+        row[found] = np.arange(len(found), dtype=np.int32)
+        return first, row[code]
+
     def run(x):
         phi = np.zeros((x.shape[0], n_features))
         missing = np.isnan(x)
+        columns, gaps = np.ascontiguousarray(x.T), np.ascontiguousarray(missing.T)
+        # Codes are few, so lists of codes are searched for distinct ones only.
+        coded = {f: np.unique(columns[f], return_inverse=True) for f in {f for tests, _, _ in compiled for f, thr, _ in tests if thr is None}}
+
+        def among(f, cats):
+            distinct, at = coded[f]
+            return np.isin(distinct, np.array(cats, np.float64))[at]
+
         for tests, used, leaves in compiled:
             with np.errstate(invalid="ignore"):
-                yes = [x[:, f] < np.float32(thr) if thr is not None else np.isin(x[:, f], np.array(cats, np.float64)) for f, thr, cats in tests]
+                yes = [columns[f] < np.float32(thr) if thr is not None else among(f, cats) for f, thr, cats in tests]
             code, size = np.zeros(x.shape[0], np.int64), 1
-            for side in [*yes, *(missing[:, f] for f in used)]:
-                if size >= 1 << 61:
-                    distinct, code = np.unique(code, return_inverse=True)
-                    size = len(distinct)
-                code, size = code * 2 + side, size * 2
-            _, first, kind = np.unique(code, return_index=True, return_inverse=True)
+            for f in used:
+                # How many thresholds lie above a value says on which side of each it is.
+                above = [side for (g, thr, _), side in zip(tests, yes) if g == f and thr is not None]
+                listed = [side for (g, thr, _), side in zip(tests, yes) if g == f and thr is None]
+                for side, sides in ((sum(above, np.zeros(len(code), np.int32)), len(above) + 1), *((side, 2) for side in listed), (gaps[f], 2)):
+                    if size * sides >= 1 << 62:
+                        distinct, code = np.unique(code, return_inverse=True)
+                        size = len(distinct)
+                    code, size = code * sides + side, size * sides
+            first, kind = kinds(code, size)
             yes, lacks = [side[first] for side in yes], missing[first]
             values = np.zeros((len(first), n_features))
             for features, parts, table in leaves:

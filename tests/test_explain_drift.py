@@ -67,3 +67,17 @@ def test_stratified_split_counts(spark):
     assert counts[(True, "test")] == 29 and counts[(False, "test")] == 172
     other = labels.stratified_split(df, seed=7).where("split = 'test'").select("transaction_id")
     assert other.exceptAll(split.where("split = 'test'").select("transaction_id")).count() > 0
+
+
+def test_codes_are_searched_once_for_each_value(monkeypatch):
+    """Made-up tree with one split by codes: many rows with few codes take as few searches, and a missing code its own side."""
+    import numpy as np
+
+    from payguard.operators import explain
+
+    sizes, isin = [], np.isin
+    monkeypatch.setattr(explain.np, "isin", lambda values, codes: (sizes.append(len(values)), isin(values, codes))[1])
+    split = lambda to_yes: [(0, None, (1, 2), to_yes, not to_yes, 0.5)]
+    found = explain.shap_function([[(1.0, split(True)), (3.0, split(False))]], 1)(np.float32([[0], [1], [2], [np.nan]] * 500))
+    assert found[:4, 0].tolist() == [1.0, -1.0, -1.0, 1.0] and (found.reshape(-1, 4) == found[:4, 0]).all()
+    assert sizes == [4]
