@@ -8,11 +8,13 @@ import re
 import time
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payguard.llm import common, components, decontaminate, fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, suffix_merge
+from payguard.llm import common, components, decontaminate, fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, shared_hashes, suffix_merge
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies long, size string, shared string, score int, row int, base string"
 LINE = "This one line of text stands in a great many of the documents, word for word.\n"
@@ -317,3 +319,22 @@ def test_near_duplicates_keep_no_hashes_of_all_documents(spark, docs, monkeypatc
     monkeypatch.setattr(near_duplicates, "settled", lambda df: (kept.append(df.columns), settled(df))[1])
     near_duplicates.near_duplicates(docs)
     assert kept[0] == ["n_shingles", "set_id", "doc_id"]
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    """Made-up texts, of which each has a near copy. The session's own size of batches is back afterwards."""
+    sizes = []
+    settled = near_duplicates.settled
+    monkeypatch.setattr(near_duplicates, "settled", lambda df: (sizes.append(int(spark.conf.get(common.BATCH_ROWS))), settled(df))[1])
+    before = spark.conf.get(common.BATCH_ROWS)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}x{k}" for k in range(60)) + f" end{i}") for i in range(40)], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: i // 2 * 2 for i in range(40)}
+    assert max(sizes) <= near_duplicates.BATCH and spark.conf.get(common.BATCH_ROWS) == before
+
+
+def test_small_batches_are_packed_together():
+    """Batches of made-up hashes that Spark hands over apart are packed as one, so a hash that they share is sent on once."""
+    batches = [pd.DataFrame({"doc_id": [i], "hashes": [np.arange(5, dtype=np.uint64).tobytes()]}) for i in range(3)]
+    found = [(ids.tolist(), len(arrays)) for ids, arrays in shared_hashes._gathered(iter(batches))]
+    assert found == [([0, 1, 2], 3)]
