@@ -237,3 +237,50 @@ def test_copies_are_known_by_blocks_of_ids():
     assert copies.new(pd.Series([str(i) for i in range(500)] + [None, "-5"])).all()
     assert copies.seen.asked == 3
     assert copies.new(pd.Series(["3", "-5", "600", None, "-6"])).tolist() == [False, False, True, False, True]
+
+
+def test_replayed_start_runs_one_query_and_resumes(spark, data_dir, monkeypatch):
+    """The first run dies while it delivers its second piece; the next run goes on from there, in a single query."""
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    folder, starts, write, start = f"{data_dir}/sf0.001", [], streams.write_piece, streams.start_scoring_stream
+    monkeypatch.setattr(streams, "start_scoring_stream", lambda *args: starts.append(1) or start(*args))
+
+    def dies(tx, ch, base, cuts, piece):
+        if piece:
+            raise RuntimeError("made-up failure")
+        return write(tx, ch, base, cuts, piece)
+
+    monkeypatch.setattr(streams, "write_piece", dies)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_replay_state_start(spark, folder, days=10)
+    monkeypatch.setattr(streams, "write_piece", write)
+    later = streams.stream_replay_state_start(spark, folder, days=10)
+    assert len(starts) == 2
+    payments = activity.transactions(spark, folder)
+    cut = payments.agg({"ingested_at": "min"}).first()[0] + dt.timedelta(days=30)
+    arrived = payments.where(payments.ingested_at > cut).select("transaction_id")
+    whole = streams.stream_score_transactions(spark, folder).join(arrived, "transaction_id", "left_semi")
+    assert later.count() == whole.count() > 0
+    assert later.exceptAll(whole).count() == 0
+
+
+def test_customers_answered_together_equal_each_alone():
+    """Made-up payments: few and many, before 1970, far apart, and with missing, huge and infinite values."""
+    from payguard.streaming.state import Activity, CustomerState, payment, totals
+
+    draw, day = random.Random(5), 86_400_000_000
+    state, alone = CustomerState(), Stored()
+    state.activity = Stored()
+    for _ in range(3):
+        timed = {}
+        for customer, (size, first, last) in {"a": (5, 40, 90), "b": (900, 40, 90), "c": (4, -50, 50), "d": (3, 40, 40_000_000), "e": (7, 60, 61)}.items():
+            values = draw.choices(["0.015", "7.5", "-2.25", None, "nan", "1e33", "inf"], [9, 9, 9, 2, 2, 1, 1], k=size)
+            timed[customer] = [payment(draw.randrange(first * day, last * day + 1), value) for value in values]
+        found = state.take(timed, True)
+        for customer, rows in timed.items():
+            activity = Activity(alone, customer)
+            assert found[customer] == list(zip(*(frame.tolist() for frame in activity.frames(totals(rows)))))
+            activity.save()
+        assert {key: json.loads(entry[0]) for key, entry in state.activity.items()} == {key: json.loads(entry[0]) for key, entry in alone.items()}
