@@ -284,3 +284,24 @@ def test_customers_answered_together_equal_each_alone():
             assert found[customer] == list(zip(*(frame.tolist() for frame in activity.frames(totals(rows)))))
             activity.save()
         assert {key: json.loads(entry[0]) for key, entry in state.activity.items()} == {key: json.loads(entry[0]) for key, entry in alone.items()}
+
+
+def test_many_entries_are_read_in_bulk():
+    """Entries of most customers of a group aren't asked for one by one; of a much larger group only some are read."""
+    from payguard.streaming.state import entries
+
+    class Group(Stored):
+        read = 0
+
+        def iterator(self):
+            for pair in self.items():
+                self.read += 1
+                yield pair
+
+    for size, asked in ((0, 0), (60, 0), (5000, 1)):
+        group = Group({(f"c{i}", 0): (str(i),) for i in range(size)})
+        keys = [(f"c{i * 2}", 0) for i in range(40)] + [("none", 0)]
+        assert entries(group, keys) == {key: group.get(key) for key in keys}
+        assert group.asked == asked and group.read <= 4 * len(keys) + 1
+    group = Group({("a", 0): ("1",)})
+    assert entries(group, [("a", 0), ("b", 0)]) == {("a", 0): ("1",), ("b", 0): None} and group.read == 0
